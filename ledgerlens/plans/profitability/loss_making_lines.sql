@@ -1,0 +1,17 @@
+-- The first ten loss lines in the order of all output columns.
+WITH priced AS (
+    SELECT *,
+        CAST(ROUND(CAST(netprice AS DECIMAL(18,6)) * CAST(quantity AS DECIMAL(18,0)), 2) AS DECIMAL(18,2)) AS revenue,
+        CAST(ROUND(CAST(unitcost AS DECIMAL(18,6)) * CAST(quantity AS DECIMAL(18,0)), 2) AS DECIMAL(18,2)) AS cost,
+        CAST(ROUND(CAST(netprice AS DECIMAL(18,6)) * CAST(quantity AS DECIMAL(18,0))
+                   - CAST(unitcost AS DECIMAL(18,6)) * CAST(quantity AS DECIMAL(18,0)), 2) AS DECIMAL(18,2)) AS profit
+    FROM order_lines
+)
+SELECT orderkey, linenumber, productkey, quantity, unitprice, netprice, unitcost, exchangerate,
+    revenue, cost, profit
+FROM priced
+WHERE profit <= 0
+ORDER BY orderkey NULLS LAST, linenumber NULLS LAST, productkey NULLS LAST, quantity NULLS LAST,
+    unitprice NULLS LAST, netprice NULLS LAST, unitcost NULLS LAST, exchangerate NULLS LAST,
+    revenue NULLS LAST, cost NULLS LAST, profit NULLS LAST
+LIMIT 10
