@@ -9,7 +9,7 @@ WITH priced AS (
 )
 SELECT p.brand, COUNT(*) AS total_items,
     CAST(SUM(revenue) AS DECIMAL(38,2)) AS total_revenue,
-    CAST(SUM(cost) AS DECIMAL(38,2)) AS total_cost,
+    CAST(SUM(l.cost) AS DECIMAL(38,2)) AS total_cost,
     CAST(SUM(profit) AS DECIMAL(38,2)) AS total_profit,
     AVG(CASE WHEN revenue <> 0 THEN CAST(profit AS DOUBLE) / CAST(revenue AS DOUBLE) END) AS avg_margin
 FROM priced l JOIN products p USING (productkey)

@@ -9,13 +9,13 @@ WITH priced AS (
 ), banded AS (
     SELECT p.categoryname, CASE
         WHEN revenue = 0 THEN 'No Revenue'
-        WHEN profit / revenue < 0.25 THEN '< 25%'
-        WHEN profit / revenue <= 0.35 THEN '25% - 35%'
-        WHEN profit / revenue <= 0.45 THEN '35% - 45%'
-        WHEN profit / revenue <= 0.55 THEN '45% - 55%'
-        WHEN profit / revenue <= 0.65 THEN '55% - 65%'
-        WHEN profit / revenue <= 0.75 THEN '65% - 75%'
-        WHEN profit / revenue > 0.75 THEN '> 75%'
+        WHEN profit * SIGN(revenue) < 0.25 * ABS(revenue) THEN '< 25%'
+        WHEN profit * SIGN(revenue) <= 0.35 * ABS(revenue) THEN '25% - 35%'
+        WHEN profit * SIGN(revenue) <= 0.45 * ABS(revenue) THEN '35% - 45%'
+        WHEN profit * SIGN(revenue) <= 0.55 * ABS(revenue) THEN '45% - 55%'
+        WHEN profit * SIGN(revenue) <= 0.65 * ABS(revenue) THEN '55% - 65%'
+        WHEN profit * SIGN(revenue) <= 0.75 * ABS(revenue) THEN '65% - 75%'
+        WHEN profit * SIGN(revenue) > 0.75 * ABS(revenue) THEN '> 75%'
     END AS margin_band
     FROM priced l JOIN products p USING (productkey)
 )
