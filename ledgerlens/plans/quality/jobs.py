@@ -101,19 +101,41 @@ def write_distinct_order_lines(lines: DataFrame, path: str) -> None:
     distinct_order_lines(lines).write.mode("overwrite").parquet(path)
 
 
+def _unknown_customer_lines(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row: the number of lines whose customer key is not in ``customers``.
+
+    Lines are counted per customer key first (partial aggregation makes a hot
+    customer one row per task), so the anti join only meets one row per
+    buying customer, never the lines themselves.
+    """
+    per_customer = lines.groupBy("customerkey").agg(F.count(F.lit(1)).alias("n"))
+    known = customers.select("customerkey").distinct()
+    unknown = per_customer.join(known, "customerkey", "left_anti")
+    return unknown.agg(F.sum("n").alias("unknown_customer_count"))
+
+
 def financial_integrity_check(lines: DataFrame, products: DataFrame, customers: DataFrame,
                               calendar_days: DataFrame) -> DataFrame:
     """One summary row of counts and the profit range over all lines.
 
-    Plan: lines are first grouped to distinct rows with their multiplicity
-    (partial aggregation collapses repeats before the shuffle).  Reference
-    flags are joined to the distinct rows, which are then grouped per
-    (orderkey, linenumber) to count conflicting versions, and a last global
-    aggregation sums everything, weighting each distinct row by its count.
+    Plan: the lines are shuffled once, by (orderkey, linenumber).  That
+    partitioning already places equal rows together, so grouping to distinct
+    rows with their multiplicity, and then grouping those per key to count
+    conflicting versions, need no further shuffle.  Product and calendar
+    flags come from broadcast joins, which keep the partitioning.  The
+    customer check runs on per-customer line counts instead of on the lines
+    (see :func:`_unknown_customer_lines`), and the two one-row results are
+    merged at the end.
     """
-    distinct_rows = lines.select(*LINE_COLUMNS).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    flagged = with_reference_flags(distinct_rows, products, customers, calendar_days)
-    flagged = flagged.withColumn("profit", money.extended_profit())
+    rows = lines.select(*LINE_COLUMNS).repartition("orderkey", "linenumber")
+    distinct_rows = rows.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    product_keys = products.select("productkey", F.lit(True).alias("has_product"))
+    days = calendar_days.select(F.col("date").alias("orderdate"), F.lit(True).alias("has_date"))
+    flagged = (
+        distinct_rows.join(broadcast_if_small(product_keys), "productkey", "left")
+        .join(broadcast_if_small(days), "orderdate", "left")
+        .withColumn("profit", money.extended_profit())
+    )
     copies = F.col("copies")
 
     def weighted(cond: Column) -> Column:
@@ -125,13 +147,12 @@ def financial_integrity_check(lines: DataFrame, products: DataFrame, customers:
         weighted(missing_amount()).alias("missing"),
         weighted(F.col("netprice") == 0).alias("free"),
         weighted(F.col("profit") <= 0).alias("loss"),
-        weighted(~F.col("has_product")).alias("no_product"),
-        weighted(~F.col("has_customer")).alias("no_customer"),
-        weighted(~F.col("has_date")).alias("no_date"),
+        weighted(F.col("has_product").isNull()).alias("no_product"),
+        weighted(F.col("has_date").isNull()).alias("no_date"),
         F.min("profit").alias("min_profit"),
         F.max("profit").alias("max_profit"),
     )
-    summary = per_key.agg(
+    line_summary = per_key.agg(
         F.sum("lines").alias("line_count"),
         (F.sum("lines") - F.sum("versions")).alias("repeated_row_count"),
         F.count(F.when(F.col("versions") >= 2, 1)).alias("conflicting_key_count"),
@@ -139,14 +160,19 @@ def financial_integrity_check(lines: DataFrame, products: DataFrame, customers:
         F.sum("free").alias("free_line_count"),
         F.sum("loss").alias("loss_line_count"),
         F.sum("no_product").alias("unknown_product_count"),
-        F.sum("no_customer").alias("unknown_customer_count"),
         F.sum("no_date").alias("undated_count"),
+        F.min("min_profit").alias("min_profit"),
+        F.max("max_profit").alias("max_profit"),
+    )
+    both = line_summary.unionByName(_unknown_customer_lines(lines, customers), allowMissingColumns=True)
+    counts = ["line_count", "repeated_row_count", "conflicting_key_count", "missing_amount_count",
+              "free_line_count", "loss_line_count", "unknown_product_count", "unknown_customer_count",
+              "undated_count"]
+    return both.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
         F.min("min_profit").cast(money.AMOUNT).alias("min_profit"),
         F.max("max_profit").cast(money.AMOUNT).alias("max_profit"),
     )
-    counts = [c for c in summary.columns if c.endswith("_count")]
-    return summary.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
-                          "min_profit", "max_profit")
 
 
 # --- readers from a folder of tables ---------------------------------------
