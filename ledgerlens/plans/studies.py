@@ -7,12 +7,15 @@ A rerun overwrites.  The returned DataFrame counts the data rows of each
 written report by reading the files back, so it reflects what is on disk.
 
 The driver only loops over report *names*; each report is its own Spark job
-and no report rows pass through the driver.
+and no report rows pass through the driver.  Reports are submitted from a
+few driver threads at once, so the many small jobs of a study share the
+cluster's cores instead of waiting for each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,16 +67,24 @@ def _store_reports(t: StarSchema) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def export_reports(spark: SparkSession, reports: dict[str, Callable[[], DataFrame]], output: str) -> DataFrame:
+# Reports of one study written at the same time.
+CONCURRENT_REPORTS = 4
+
+
+def _export_one(spark: SparkSession, name: str, build: Callable[[], DataFrame], output: str) -> DataFrame:
+    report = build()
+    path = f"{output.rstrip('/')}/{name}"
+    write_report_csv(report, path)
+    written = read_report_csv(spark, path, report.schema)
+    return written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
+
+
+def export_reports(spark: SparkSession, reports: dict[str, Callable[[], DataFrame]], output: str,
+                   concurrency: int = CONCURRENT_REPORTS) -> DataFrame:
     """Write each report as CSV under ``output`` and count what was written."""
-    counted = []
-    for name, build in reports.items():
-        report = build()
-        path = f"{output.rstrip('/')}/{name}"
-        write_report_csv(report, path)
-        written = read_report_csv(spark, path, report.schema)
-        counted.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("report"), "row_count"))
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = [pool.submit(_export_one, spark, name, build, output) for name, build in reports.items()]
+        counted = [f.result() for f in futures]
     return reduce(DataFrame.unionByName, counted)
 
 

@@ -30,7 +30,8 @@ def spark(tmp_path_factory):
         "local[*]",
         app_name="ledgerlens-tests",
         shuffle_partitions=8,
-        extra_conf={"spark.checkpoint.dir": str(checkpoints), "spark.ui.showConsoleProgress": "false"},
+        extra_conf={"spark.checkpoint.dir": str(checkpoints), "spark.ui.showConsoleProgress": "false",
+                    "spark.driver.memory": "4g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

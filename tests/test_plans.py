@@ -8,6 +8,7 @@ from ledgerlens.plans import approximate, lookups
 from ledgerlens.plans.customers import reports as C
 from ledgerlens.plans.profitability import reports as P
 from ledgerlens.plans.stores import reports as S
+from ledgerlens.sources.tables import StarSchema, read_table, spread_if_narrow
 
 REPORTS = [getattr(m, n) for m in (P, C, S, lookups, approximate) for n in dir(m) if n.startswith("run_")]
 
@@ -34,8 +35,21 @@ def test_segment_filters_reach_the_scans(spark, small_folder):
 
 
 def test_scan_reads_only_needed_columns(spark, small_folder):
-    plan = plan_text(P.run_profit_range(spark, small_folder))
+    plain = StarSchema(spark, small_folder, spread=False)
+    plan = plan_text(P.profit_range(plain.order_lines))
     assert "ReadSchema: struct<quantity:int,netprice:double,unitcost:double>" in plan
+    # A narrow input is spread by its key, which is then the only extra column read.
+    spread = StarSchema(spark, small_folder)
+    plan = plan_text(P.profit_range(spread.order_lines))
+    assert "ReadSchema: struct<orderkey:bigint,quantity:int,netprice:double,unitcost:double>" in plan
+
+
+def test_spread_only_for_narrow_inputs(spark, small_folder):
+    narrow = read_table(spark, small_folder, "order_lines")
+    assert narrow.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    assert spread_if_narrow(narrow, "orderkey").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    wide = narrow.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread_if_narrow(wide, "orderkey") is wide
 
 
 def test_small_dimensions_are_broadcast(spark, small_folder):
