@@ -118,16 +118,16 @@ def financial_integrity_check(lines: DataFrame, products: DataFrame, customers:
                               calendar_days: DataFrame) -> DataFrame:
     """One summary row of counts and the profit range over all lines.
 
-    Plan: the lines are shuffled once, by (orderkey, linenumber).  That
-    partitioning already places equal rows together, so grouping to distinct
-    rows with their multiplicity, and then grouping those per key to count
-    conflicting versions, need no further shuffle.  Product and calendar
-    flags come from broadcast joins, which keep the partitioning.  The
-    customer check runs on per-customer line counts instead of on the lines
-    (see :func:`_unknown_customer_lines`), and the two one-row results are
-    merged at the end.
+    Plan: the lines are first grouped to distinct rows with their
+    multiplicity.  Partial aggregation runs before that shuffle, so copies of
+    a row collapse in each task before they move, however many copies there
+    are.  Product and calendar flags come from broadcast joins of the
+    distinct rows, which are then grouped per (orderkey, linenumber) to
+    count conflicting versions.  The customer check runs on per-customer
+    line counts instead of on the lines (see :func:`_unknown_customer_lines`),
+    and the two one-row results are merged at the end.
     """
-    rows = lines.select(*LINE_COLUMNS).repartition("orderkey", "linenumber")
+    rows = lines.select(*LINE_COLUMNS)
     distinct_rows = rows.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     product_keys = products.select("productkey", F.lit(True).alias("has_product"))
     days = calendar_days.select(F.col("date").alias("orderdate"), F.lit(True).alias("has_date"))
