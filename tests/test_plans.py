@@ -38,17 +38,18 @@ def test_scan_reads_only_needed_columns(spark, small_folder):
     plain = StarSchema(spark, small_folder, spread=False)
     plan = plan_text(P.profit_range(plain.order_lines))
     assert "ReadSchema: struct<quantity:int,netprice:double,unitcost:double>" in plan
+    # A narrow input is spread by its key columns, then the only extra columns read.
     spread = StarSchema(spark, small_folder)
     plan = plan_text(P.profit_range(spread.order_lines))
-    assert "ReadSchema: struct<quantity:int,netprice:double,unitcost:double>" in plan
+    assert "ReadSchema: struct<orderkey:bigint,linenumber:int,quantity:int,netprice:double,unitcost:double>" in plan
 
 
 def test_spread_only_for_narrow_inputs(spark, small_folder):
     narrow = read_table(spark, small_folder, "order_lines")
     assert narrow.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    assert spread_if_narrow(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread_if_narrow(narrow, ("orderkey",)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     wide = narrow.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_if_narrow(wide) is wide
+    assert spread_if_narrow(wide, ("orderkey",)) is wide
 
 
 def test_small_dimensions_are_broadcast(spark, small_folder):
