@@ -31,22 +31,50 @@ UNKNOWN_CUSTOMER = "unknown_customer"
 UNDATED = "undated"
 
 
+# Largest number of unknown customer keys that is broadcast (8 bytes each);
+# above it the lines are joined to them with a sort-merge join.
+UNKNOWN_KEYS_BROADCAST_LIMIT = 2_000_000
+
+
+def unknown_customer_keys(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct customer keys of the lines that have no row in ``customers``.
+
+    Only keys move: the lines' distinct keys (partial aggregation first) meet
+    the customers' distinct keys.  The test is written as a left join and a
+    null filter rather than an anti join, which the optimizer would move
+    below the distinct and so shuffle one key per line.
+    """
+    used = lines.select("customerkey").distinct()
+    known = customers.select("customerkey").distinct().withColumn("_known", F.lit(True))
+    return used.join(known, "customerkey", "left").where(F.col("_known").isNull()).select("customerkey")
+
+
 def with_reference_flags(lines: DataFrame, products: DataFrame, customers: DataFrame,
-                         calendar_days: DataFrame) -> DataFrame:
-    """Add boolean ``has_product``, ``has_customer`` and ``has_date`` columns."""
+                         calendar_days: DataFrame,
+                         unknown_keys_limit: int = UNKNOWN_KEYS_BROADCAST_LIMIT) -> DataFrame:
+    """Add boolean ``has_product``, ``has_customer`` and ``has_date`` columns.
+
+    Products and the calendar are fixed-size broadcasts.  For customers, the
+    set of unknown customer keys is found first and counted; when it holds
+    at most ``unknown_keys_limit`` keys it is broadcast, so the lines are
+    flagged where they are read, without a shuffle.  A larger set is joined
+    with a sort-merge join instead.
+    """
     product_keys = products.select("productkey", F.lit(True).alias("has_product"))
-    customer_keys = customers.select("customerkey").distinct().withColumn("has_customer", F.lit(True))
     days = calendar_days.select(F.col("date").alias("orderdate"), F.lit(True).alias("has_date"))
+    unknown = unknown_customer_keys(lines, customers).withColumn("no_customer", F.lit(True))
+    if unknown.count() <= unknown_keys_limit:
+        unknown = F.broadcast(unknown)
     flagged = (
         lines.join(broadcast_if_small(product_keys), "productkey", "left")
-        .join(customer_keys, "customerkey", "left")
+        .join(unknown, "customerkey", "left")
         .join(broadcast_if_small(days), "orderdate", "left")
     )
     return flagged.withColumns({
         "has_product": F.coalesce("has_product", F.lit(False)),
-        "has_customer": F.coalesce("has_customer", F.lit(False)),
+        "has_customer": F.col("no_customer").isNull(),
         "has_date": F.coalesce("has_date", F.lit(False)),
-    })
+    }).drop("no_customer")
 
 
 def missing_amount() -> Column:
@@ -109,8 +137,8 @@ def _unknown_customer_lines(lines: DataFrame, customers: DataFrame) -> DataFrame
     buying customer, never the lines themselves.
     """
     per_customer = lines.groupBy("customerkey").agg(F.count(F.lit(1)).alias("n"))
-    known = customers.select("customerkey").distinct()
-    unknown = per_customer.join(known, "customerkey", "left_anti")
+    known = customers.select("customerkey").distinct().withColumn("_known", F.lit(True))
+    unknown = per_customer.join(known, "customerkey", "left").where(F.col("_known").isNull())
     return unknown.agg(F.sum("n").alias("unknown_customer_count"))
 
 
