@@ -53,3 +53,14 @@ def test_integrity_summary_matches_brute_force(spark, data_root):
     assert got.unknown_customer_count == int((~lines.customerkey.isin(customers)).sum())
     assert got.undated_count == int((~lines.orderdate.isin(days)).sum())
     assert got.loss_line_count > 0 and got.min_profit < 0 < got.max_profit
+
+
+def test_customer_flags_same_with_broadcast_or_join(spark, data_root):
+    t = _tables(spark, data_root)
+    broadcast = Q.with_reference_flags(t.order_lines, t.products, t.customers, t.calendar_days)
+    joined = Q.with_reference_flags(t.order_lines, t.products, t.customers, t.calendar_days,
+                                    unknown_keys_limit=-1)
+    assert_same_rows(rows_of(broadcast), rows_of(joined.select(*broadcast.columns)), "customer flags")
+    unknown = {r.customerkey for r in broadcast.where(~broadcast.has_customer).collect()}
+    known = {r.customerkey for r in t.customers.select("customerkey").collect()}
+    assert unknown.isdisjoint(known)
