@@ -203,6 +203,27 @@ def top_products_per_category(order_lines: DataFrame, products: DataFrame, n: in
     return top.select("categoryname", "productkey", "productname", "revenue", "rank")
 
 
+def return_rate_by_category(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and revenue sold and returned per category and order year.
+
+    Returns are lines with a negative quantity.  Lines of unknown products
+    drop out; zero and null quantities count in neither side.  The rate is
+    returned units over sold units, null when nothing was sold.
+    """
+    lines = with_products(_priced(order_lines, "productkey", "orderdate"), products, ["categoryname"])
+    qty = F.col("quantity")
+    sold, returned = qty > 0, qty < 0
+    per_year = lines.groupBy("categoryname", F.year("orderdate").alias("year")).agg(
+        F.sum(F.when(sold, qty)).alias("sold_units"),
+        F.sum(F.when(returned, -qty)).alias("returned_units"),
+        money.total(F.when(sold, F.col("revenue"))).alias("sold_revenue"),
+        money.total(F.when(returned, -F.col("revenue"))).alias("returned_revenue"),
+    )
+    rate = F.when(F.col("sold_units") > 0, F.coalesce(F.col("returned_units"), F.lit(0)) / F.col("sold_units"))
+    return per_year.select("categoryname", "year", "sold_units", "returned_units", "sold_revenue",
+                           "returned_revenue", rate.alias("return_rate"))
+
+
 # --- calendar -------------------------------------------------------------
 
 def yearly_profitability(order_lines: DataFrame, calendar_days: DataFrame) -> DataFrame:
@@ -443,6 +464,11 @@ def run_top_products_per_category(spark: SparkSession, folder: str) -> DataFrame
     return top_products_per_category(t.order_lines, t.products)
 
 
+def run_return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = StarSchema(spark, folder)
+    return return_rate_by_category(t.order_lines, t.products)
+
+
 def run_yearly_profitability(spark: SparkSession, folder: str) -> DataFrame:
     t = StarSchema(spark, folder)
     return yearly_profitability(t.order_lines, t.calendar_days)

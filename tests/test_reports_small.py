@@ -165,3 +165,21 @@ def test_report_order(spark, small_folder):
     assert bands == sorted(b for b in bands if b is not None) + ([None] if None in bands else [])
     months = [r.month_number for r in P.run_monthly_seasonality(spark, small_folder).collect()]
     assert months == sorted(months)
+
+
+def test_return_rate_counts_negative_quantities_only(spark):
+    things = builders.products(spark, [{"productkey": 1, "categoryname": "Audio"},
+                                       {"productkey": 2, "categoryname": "Phones"}])
+    sales = builders.lines(spark, [
+        {"productkey": 1, "quantity": 4, "netprice": 10.0},
+        {"productkey": 1, "quantity": -1, "netprice": 10.0},
+        {"productkey": 1, "quantity": 0, "netprice": 10.0},
+        {"productkey": 1, "quantity": None, "netprice": 10.0},
+        {"productkey": 2, "quantity": -2, "netprice": 5.0},     # only returns
+        {"productkey": 9, "quantity": -5, "netprice": 5.0},     # unknown product
+    ])
+    rows = {r.categoryname: tuple(r)[1:] for r in P.return_rate_by_category(sales, things).collect()}
+    assert rows == {
+        "Audio": (2019, 4, 1, Decimal("40.00"), Decimal("10.00"), 0.25),
+        "Phones": (2019, None, 2, None, Decimal("10.00"), None),
+    }
