@@ -183,3 +183,22 @@ def test_return_rate_counts_negative_quantities_only(spark):
         "Audio": (2019, 4, 1, Decimal("40.00"), Decimal("10.00"), 0.25),
         "Phones": (2019, None, 2, None, Decimal("10.00"), None),
     }
+
+
+def test_delivery_delay_counts_early_and_undelivered_apart(spark):
+    day = dt.date(2019, 3, 5)
+    sales = builders.lines(spark, [
+        {"storekey": 1, "deliverydate": day},                           # same day
+        {"storekey": 1, "deliverydate": dt.date(2019, 3, 9)},           # four days
+        {"storekey": 1, "deliverydate": dt.date(2019, 3, 9)},           # repeated row counts again
+        {"storekey": 1, "deliverydate": dt.date(2019, 3, 1)},           # before the order day
+        {"storekey": 1, "deliverydate": None},                          # not delivered
+        {"storekey": 2, "deliverydate": None},                          # store with no delivered line
+        {"storekey": 1, "orderdate": dt.date(2019, 4, 30), "deliverydate": dt.date(2019, 5, 2)},
+    ])
+    rows = {tuple(r)[:3]: tuple(r)[3:] for r in S.delivery_delay_by_store(sales).collect()}
+    assert rows == {
+        (1, 2019, 3): (5, 1, 1, 1, 8 / 3, 4),
+        (2, 2019, 3): (1, 1, 0, 0, None, None),
+        (1, 2019, 4): (1, 0, 0, 0, 2.0, 2),
+    }
