@@ -20,7 +20,7 @@ from ledgerlens.functions import money
 from ledgerlens.operators.dimensions import broadcast_if_small
 from ledgerlens.session import new_output_folder
 from ledgerlens.sources.schemas import ORDER_LINES
-from ledgerlens.sources.tables import StarSchema
+from ledgerlens.sources.tables import StarSchema, read_table
 
 LINE_COLUMNS = [f.name for f in ORDER_LINES.fields]
 
@@ -129,6 +129,40 @@ def write_distinct_order_lines(lines: DataFrame, path: str) -> None:
     distinct_order_lines(lines).write.mode("overwrite").parquet(path)
 
 
+LINE_KEY = ["orderkey", "linenumber"]
+
+
+def with_load_position(scanned: DataFrame) -> DataFrame:
+    """Add where each row was loaded: its file and its index within that file.
+
+    ``scanned`` must be the Parquet scan itself, before any shuffle, since
+    the position comes from the scan's hidden ``_metadata`` column.  Files
+    are taken as loaded in the order of their paths, which is how appended
+    part files are numbered.
+    """
+    return scanned.select(
+        "*",
+        F.col("_metadata.file_path").alias("load_file"),
+        F.col("_metadata.row_index").alias("load_row"),
+    )
+
+
+def latest_line_versions(positioned: DataFrame) -> DataFrame:
+    """One row per (orderkey, linenumber): the version loaded last.
+
+    A corrected line arrives again with a new quantity, and only its place
+    in the files tells it is newer.  The latest version is the maximum of a
+    struct that leads with the load position, which is unique per row, so
+    no two rows tie.  That maximum is an ordinary aggregate: each task keeps
+    one row per key before the shuffle, so a key loaded many times moves as
+    one row per task, and no group is ever sorted or collected whole.
+    """
+    rest = [c for c in LINE_COLUMNS if c not in LINE_KEY]
+    latest = F.max(F.struct("load_file", "load_row", *rest)).alias("latest")
+    return positioned.groupBy(*LINE_KEY).agg(latest).select(
+        *LINE_KEY, *[F.col(f"latest.{c}").alias(c) for c in rest])
+
+
 def _unknown_customer_lines(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """One row: the number of lines whose customer key is not in ``customers``.
 
@@ -224,3 +258,7 @@ def run_order_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     write_quarantine(t.order_lines, t.products, t.customers, t.calendar_days,
                      f"{base}/accepted", f"{base}/quarantined")
     return spark.read.parquet(f"{base}/quarantined")
+
+
+def run_latest_line_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return latest_line_versions(with_load_position(read_table(spark, folder, "order_lines")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, rows_of
 from ledgerlens.plans.quality import jobs as Q
@@ -64,3 +65,39 @@ def test_customer_flags_same_with_broadcast_or_join(spark, data_root):
     unknown = {r.customerkey for r in broadcast.where(~broadcast.has_customer).collect()}
     known = {r.customerkey for r in t.customers.select("customerkey").collect()}
     assert unknown.isdisjoint(known)
+
+
+def _last_loaded_per_key(path):
+    """Brute force: walk the files in path order and their rows in order, keeping the last per key."""
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    files = sorted(glob.glob(f"{path}/**/*.parquet", recursive=True)) if os.path.isdir(path) else [path]
+    latest = {}
+    for name in files:
+        for row in pq.read_table(name, columns=Q.LINE_COLUMNS).to_pylist():
+            latest[(row["orderkey"], row["linenumber"])] = tuple(row[c] for c in Q.LINE_COLUMNS)
+    return list(latest.values())
+
+
+def test_latest_line_versions_match_file_order(spark, data_root):
+    for name in ["odd", "sf0.01"]:
+        folder = f"{data_root}/{name}"
+        result = Q.run_latest_line_versions(spark, folder)
+        assert result.columns == Q.LINE_COLUMNS
+        assert_same_rows(rows_of(result), _last_loaded_per_key(f"{folder}/order_lines.parquet"), name)
+
+
+def test_latest_line_version_is_the_last_loaded_even_when_it_repeats_an_older_one(spark, tmp_path):
+    import builders
+    from ledgerlens.sources.tables import read_table
+
+    sales = builders.lines(spark, [
+        {"quantity": 1}, {"quantity": 5}, {"quantity": 2}, {"quantity": None},
+    ]).withColumn("orderkey", F.when(F.col("orderkey") <= 3, 7).otherwise(F.col("orderkey")))
+    # Key 7 is loaded three times: 1, then corrected to 5, then back to 2; key 4 has one null version.
+    sales.coalesce(1).write.parquet(str(tmp_path / "order_lines.parquet"))
+    got = Q.latest_line_versions(Q.with_load_position(read_table(spark, str(tmp_path), "order_lines")))
+    assert {r.orderkey: r.quantity for r in got.collect()} == {7: 2, 4: None}
