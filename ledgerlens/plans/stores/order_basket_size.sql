@@ -1,0 +1,20 @@
+-- Orders, lines, units and revenue per store and order year, with the lines and units of an average order.
+WITH priced AS (
+    SELECT orderkey, storekey, orderdate, quantity,
+        CAST(ROUND(CAST(netprice AS DECIMAL(18,6)) * CAST(quantity AS DECIMAL(18,0)), 2) AS DECIMAL(18,2)) AS revenue
+    FROM order_lines
+), per_order AS (
+    SELECT storekey, CAST(year(orderdate) AS INTEGER) AS year, orderkey,
+        COUNT(*) AS lines, SUM(quantity) AS units, SUM(revenue) AS revenue
+    FROM priced
+    GROUP BY 1, 2, 3
+)
+SELECT storekey, year,
+    COUNT(*) AS order_count,
+    SUM(lines) AS line_count,
+    SUM(units) AS units,
+    CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue,
+    CAST(SUM(lines) AS DOUBLE) / COUNT(*) AS lines_per_order,
+    CAST(SUM(units) AS DOUBLE) / COUNT(*) AS units_per_order
+FROM per_order
+GROUP BY 1, 2

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import builders
+from pyspark.sql import functions as F
 from ledgerlens.plans.customers import reports as C
 from ledgerlens.plans.profitability import reports as P
 from ledgerlens.plans.stores import reports as S
@@ -202,3 +203,18 @@ def test_delivery_delay_counts_early_and_undelivered_apart(spark):
         (2, 2019, 3): (1, 1, 0, 0, None, None),
         (1, 2019, 4): (1, 0, 0, 0, 2.0, 2),
     }
+
+
+def test_order_basket_size_counts_orders_once_and_repeats_as_loaded(spark):
+    sales = builders.lines(spark, [
+        {"storekey": 1, "quantity": 2, "netprice": 10.0},
+        {"storekey": 1, "quantity": 1, "netprice": 5.0},
+        {"storekey": 1, "quantity": 1, "netprice": 5.0},               # repeated row counts again
+        {"storekey": 1, "quantity": None, "netprice": 5.0},            # no units, no revenue
+        {"storekey": 2, "quantity": -1, "netprice": 4.0},              # a return alone
+    ]).withColumn("orderkey", F.when(F.col("storekey") == 1, F.lit(10)).otherwise(F.lit(20)))
+    rows = {r.storekey: tuple(r)[1:] for r in S.order_basket_size(sales).collect()}
+    assert rows == {
+        1: (2019, 1, 4, 4, Decimal("30.00"), 4.0, 4.0),
+        2: (2019, 1, 1, -1, Decimal("-4.00"), 1.0, -1.0),
+    }
