@@ -17,8 +17,8 @@ import numpy as np
 SPACE = "\\t-\\r \\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WORD_END = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
-#: Pieces remembered by one worker (about 100 MB), and as many again that were in use before those.
-REMEMBERED = 500_000
+#: Pieces remembered by one worker (about 150 MB), and as many again that were in use before those.
+REMEMBERED = 700_000
 #: White space to some tokenizers only; texts with it are encoded whole.
 DISPUTED = "\x85"
 #: Characters of a text that are split at once.
@@ -41,8 +41,8 @@ class TextEncoder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces together and cut the ids where each piece ends."""
-        for at in range(0, len(pieces), 2000):
-            some = pieces[at:at + 2000]
+        for at in range(0, len(pieces), 250):
+            some = pieces[at:at + 250]
             encoded = self.tokenizer.encode("".join(some), add_special_tokens=False)
             ids = np.array(encoded.ids, dtype="<u4")
             ends = np.fromiter((end for _, end in encoded.offsets), np.int64, len(ids))
@@ -56,28 +56,40 @@ class TextEncoder:
         """Remember the ids of ``new`` pieces."""
         if len(self.ids) + len(new) > REMEMBERED:
             self.before, self.ids = self.ids, {}
-        ids, before = self.ids, self.before
-        ids.update((piece, before[piece]) for piece in new if piece in before)
-        new = new.difference(ids)
-        # A mark after a letter is a token of its own at the end of a word.
-        marked = [p for p in new if p[-1] in ",." and p[-2:-1].lower().isalpha() and DISPUTED not in p]
-        new = new.difference(marked).union(p[:-1] for p in marked).union(",.").difference(ids)
+        ids, before, marked, joined = self.ids, self.before, [], set()
+        for piece in new:
+            if piece in before:
+                ids[piece] = before[piece]
+            elif DISPUTED in piece:
+                self._encode_alone(piece)
+            elif piece[-1] in ",." and piece[-2:-1].lower().isalpha():
+                marked.append(piece)  # a mark after a letter is a token of its own at the end of a word
+                if (stem := piece[:-1]) not in ids:
+                    joined.add(stem)
+            else:
+                joined.add(piece)
         # A piece without white space in front may only begin a joined text.
-        joined = [p for p in new if p[:1] in " \n" and not p.isspace() and DISPUTED not in p]
-        self._learn(joined)
-        for piece in new.difference(joined):
-            alone = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            ids[piece] = np.array(alone, dtype="<u4").tobytes()
+        self._learn([p for p in joined if p[0] in " \n" and not p.isspace()])
+        for piece in joined.union(",.").difference(ids):
+            self._encode_alone(piece)
         for piece in marked:
             ids[piece] = ids[piece[:-1]] + ids[piece[-1]]
 
+    def _encode_alone(self, piece: str) -> None:
+        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self.ids[piece] = np.array(ids, dtype="<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
+        known = self.ids.get
         split = [[text] if DISPUTED in text else PIECE.findall(text) for text in texts]
-        pieces = set().union(*split)
-        self._add(pieces.difference(self.ids))
-        if not pieces <= self.ids.keys():  # some were forgotten just now
-            self._add(pieces.difference(self.ids))
-        return [b"".join(map(self.ids.__getitem__, pieces)) for pieces in split]
+        found = [list(map(known, pieces)) for pieces in split]
+        new = {piece for pieces, ids in zip(split, found) if None in ids for piece, own in zip(pieces, ids) if own is None}
+        if new:
+            self._add(new)
+            added = self.ids
+            found = [[added[p] if own is None else own for p, own in zip(pieces, ids)] if None in ids else ids
+                     for pieces, ids in zip(split, found)]
+        return [b"".join(ids) for ids in found]
 
 
 def encoder(path: str) -> TextEncoder:
