@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.inputs import read, text_steps
 from ledgerlens.llm.ranges import Sequence, anchored_runs, words
 from ledgerlens.llm.repeats import RUN_SCHEMA, run_rows, settle
-from ledgerlens.llm.steps import store
+from ledgerlens.llm.steps import discard, store
 
 
 def seeds(docs: DataFrame, length: int) -> DataFrame:
@@ -40,7 +40,10 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
     """Runs of windows (doc_id, first, windows) whose words an earlier document holds too."""
     found = seeds(docs, length)
     shared = found.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    return settle(store(found.join(shared.select("seed"), "seed"), "shared-seeds"), docs, length, words)
+    shared = store(shared.select("seed"), "shared-seeds")  # read back, so that the join can split a common seed's rows
+    runs = store(found.join(shared, "seed"), "runs")
+    discard(shared)
+    return settle(runs, docs, length, words)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
