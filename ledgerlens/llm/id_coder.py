@@ -141,6 +141,7 @@ def decode(coded: list[bytes], steps: int) -> np.ndarray:
         start = model.below[model.lane, kind]
         each = (model.unit * (model.below[model.lane, kind + 1] - start)) >> _BITS[kind]
         ids = np.where(known >= 0, known, _FIRST[kind] + (value - model.unit * start) // np.maximum(each, 1))
+        ids = np.clip(ids, 0, ID_END - 1)  # damaged blocks give any number
         out[step] = ids
         start, share = model.share(ids)
         for guess, extra in zip(model.ids, model.extra):

@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a ^ b)
+    return np.bitwise_count((a ^ b).view(np.uint64))  # of a signed number it would count the absolute value
 
 
 def shard_tree(sample: np.ndarray, depth: int) -> list[tuple[int, int]]:
