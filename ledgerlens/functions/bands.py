@@ -34,8 +34,20 @@ ABOVE_HIGHEST = "> 75%"
 BAND_LABELS = [NO_REVENUE, BELOW_LOWEST] + [label for label, _ in BANDS] + [ABOVE_HIGHEST]
 
 
-def margin_band(profit: Column, revenue: Column) -> Column:
-    """The band label of a line, or null when the margin is undefined."""
+def bands_between(edges: list[Decimal]) -> list[tuple[str, Decimal]]:
+    """Labels and upper edges of the bands between ascending ``edges``, at least two of them."""
+    percent = [f"{edge * 100:f}".rstrip("0").rstrip(".") + "%" if "." in f"{edge * 100:f}" else f"{edge * 100}%" for edge in edges]
+    return [(f"{low} - {high}", upper) for low, high, upper in zip(percent, percent[1:], edges[1:])]
+
+
+def margin_band(profit: Column, revenue: Column, edges: list[Decimal] | None = None) -> Column:
+    """The band label of a line, or null when the margin is undefined.
+
+    ``edges`` replaces the usual edges from 25% to 75%.
+    """
+    edges = edges or [LOWEST_EDGE, *(upper for _, upper in BANDS)]
+    bands = bands_between(edges)
+    lowest, highest = bands[0][0].split(" - ")[0], bands[-1][0].split(" - ")[1]
     signed_profit = F.when(revenue < 0, -profit).otherwise(profit)
     size = F.abs(revenue)
 
@@ -43,8 +55,8 @@ def margin_band(profit: Column, revenue: Column) -> Column:
         return size * F.lit(k)
 
     expr = F.when(revenue == 0, F.lit(NO_REVENUE)).when(
-        signed_profit < edge(LOWEST_EDGE), F.lit(BELOW_LOWEST)
+        signed_profit < edge(edges[0]), F.lit(f"< {lowest}")
     )
-    for label, upper in BANDS:
+    for label, upper in bands:
         expr = expr.when(signed_profit <= edge(upper), F.lit(label))
-    return expr.when(signed_profit > edge(BANDS[-1][1]), F.lit(ABOVE_HIGHEST))
+    return expr.when(signed_profit > edge(edges[-1]), F.lit(f"> {highest}"))

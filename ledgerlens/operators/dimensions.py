@@ -23,8 +23,8 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 def estimated_size_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of a DataFrame, or None if unavailable."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:  # Spark Connect: leave the choice to Spark's own threshold
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except AttributeError:  # Spark Connect has no plan here: leave the choice to Spark's own threshold
         return None
 
 

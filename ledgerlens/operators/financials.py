@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 
 from ledgerlens.functions import money
@@ -41,6 +43,6 @@ def line_financials(lines: DataFrame, basis: str = EXTENDED) -> DataFrame:
     raise ValueError(f"unknown pricing basis {basis!r}; use 'extended' or 'unit'")
 
 
-def with_margin_band(priced: DataFrame, name: str = "margin_band") -> DataFrame:
-    """Label each priced line with its profit-margin band."""
-    return priced.withColumn(name, margin_band(priced["profit"], priced["revenue"]))
+def with_margin_band(priced: DataFrame, name: str = "margin_band", edges: list[Decimal] | None = None) -> DataFrame:
+    """Label each priced line with its profit-margin band, between ``edges`` if given."""
+    return priced.withColumn(name, margin_band(priced["profit"], priced["revenue"], edges))

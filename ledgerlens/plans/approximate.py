@@ -1,7 +1,7 @@
 """Approximate aggregates for very large inputs.
 
 Exact distinct counts need a shuffle keyed by every distinct value; a
-HyperLogLog++ sketch (``approx_count_distinct``) is merged from per-task
+HyperLogLog sketch (``hll_sketch_agg``) is merged from per-task
 partial sketches of fixed size instead, so a hot group costs no more than a
 cold one.  Quantiles use Spark's Greenwald-Khanna summaries
 (``percentile_approx``), again merged from bounded partial summaries, and
@@ -18,9 +18,9 @@ from ledgerlens.operators.dimensions import with_products
 from ledgerlens.operators.financials import line_financials
 from ledgerlens.sources.tables import StarSchema
 
-# Relative standard deviation of the distinct-count sketches: 1%, so the
-# promised 5% bound is five standard errors away.
-DISTINCT_RSD = 0.01
+# Sketches have two to this power buckets: a standard error of 1.3%, so the
+# promised 5% bound is almost four of them away.
+SKETCH_BITS = 12
 
 # Quantiles of line profit reported per category, and the summary accuracy:
 # rank error at most n / QUANTILE_ACCURACY, well inside the promised 0.01 n.
@@ -28,13 +28,13 @@ PROFIT_QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_customers_by_country(customers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_customers_by_country(customers: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     return customers.groupBy(F.col("countryfull").alias("country")).agg(
-        F.approx_count_distinct("customerkey", rsd).alias("customer_count"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customerkey", F.lit(bits))).alias("customer_count"))
 
 
-def approx_distinct_products_per_store(order_lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return order_lines.groupBy("storekey").agg(F.approx_count_distinct("productkey", rsd).alias("product_count"))
+def approx_distinct_products_per_store(order_lines: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
+    return order_lines.groupBy("storekey").agg(F.hll_sketch_estimate(F.hll_sketch_agg("productkey", F.lit(bits))).alias("product_count"))
 
 
 def approx_line_profit_quantiles(order_lines: DataFrame, products: DataFrame,

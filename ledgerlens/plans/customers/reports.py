@@ -1,6 +1,6 @@
 """Customer, geography and cohort reports.
 
-Money here uses the *unit* basis: the per-unit net price and cost summed over
+Money here uses the *unit* basis unless a report is given ``basis="extended"``: the per-unit net price and cost summed over
 lines, quantity ignored, rounded only at the end; ``total_items`` and
 ``units`` are sums of quantity.  This is the basis the cohort study was
 designed on, and it differs from the profitability reports on purpose.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import money
 from ledgerlens.functions.cohorts import cohort_bucket, cohort_year
 from ledgerlens.operators.dimensions import customer_segment, with_products
-from ledgerlens.operators.financials import line_financials
+from ledgerlens.operators.financials import UNIT, line_financials
 from ledgerlens.operators.ranking import top_per_group
 from ledgerlens.operators.rollup import merge_sums, rollup_through_customers
 from ledgerlens.sources.tables import StarSchema
@@ -42,9 +42,9 @@ def _bucket() -> F.Column:
     return cohort_bucket(cohort_year("startdt"))
 
 
-def _unit_lines(order_lines: DataFrame, *columns: str) -> DataFrame:
+def _lines(order_lines: DataFrame, *columns: str, basis: str = UNIT) -> DataFrame:
     needed = {"netprice", "unitcost", "quantity", "customerkey", *columns}
-    return line_financials(order_lines.select(*[c for c in order_lines.columns if c in needed]), basis="unit")
+    return line_financials(order_lines.select(*[c for c in order_lines.columns if c in needed]), basis=basis)
 
 
 # Partials of the unit-basis measures; merged by sum.
@@ -89,10 +89,10 @@ def cohort_customer_counts(customers: DataFrame) -> DataFrame:
 # --- lines through customers ---------------------------------------------------
 
 def state_category_spend(order_lines: DataFrame, customers: DataFrame, products: DataFrame,
-                         states: list[str] | None = None) -> DataFrame:
+                         states: list[str] | None = None, basis: str = UNIT) -> DataFrame:
     """Units and unrounded unit-price revenue per listed state and category."""
     states = list(states or DEFAULT_STATES)
-    lines = with_products(_unit_lines(order_lines, "productkey"), products, ["categoryname"])
+    lines = with_products(_lines(order_lines, "productkey", basis=basis), products, ["categoryname"])
     joined = rollup_through_customers(
         lines, customer_segment(customers, states=states, columns=["statefull"]), ["categoryname"],
         {"state": F.col("statefull")}, _unit_partials(profit=None))
@@ -104,7 +104,7 @@ def state_category_spend(order_lines: DataFrame, customers: DataFrame, products:
 
 
 def cohort_top_category(order_lines: DataFrame, customers: DataFrame, products: DataFrame,
-                        state: str = DEFAULT_STATE) -> DataFrame:
+                        state: str = DEFAULT_STATE, basis: str = UNIT) -> DataFrame:
     """Each cohort's totals for one state beside its top category by revenue.
 
     One aggregation to (cohort, category) serves both outputs: the cohort
@@ -112,7 +112,7 @@ def cohort_top_category(order_lines: DataFrame, customers: DataFrame, products:
     a rank over the same rows, so the lines are read and shuffled once.
     Customers without a bucket are left out; tied categories repeat totals.
     """
-    lines = with_products(_unit_lines(order_lines, "productkey"), products, ["categoryname"])
+    lines = with_products(_lines(order_lines, "productkey", basis=basis), products, ["categoryname"])
     segment = customer_segment(customers, states=[state], columns=["startdt"]).where(_bucket().isNotNull())
     joined = rollup_through_customers(lines, segment, ["categoryname"], {"cohort_bucket": _bucket()},
                                       _unit_partials(items=None, revenue="revenue", profit="profit"))
@@ -131,19 +131,19 @@ def cohort_top_category(order_lines: DataFrame, customers: DataFrame, products:
     ).orderBy(F.col("cohort_bucket").asc_nulls_last(), F.col("top_category").asc_nulls_last())
 
 
-def cohort_value(order_lines: DataFrame, customers: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+def cohort_value(order_lines: DataFrame, customers: DataFrame, state: str = DEFAULT_STATE, basis: str = UNIT) -> DataFrame:
     """Revenue, units and profit per cohort of one state's customers."""
     segment = customer_segment(customers, states=[state], columns=["startdt"])
-    joined = rollup_through_customers(_unit_lines(order_lines), segment, [], {"cohort_bucket": _bucket()},
+    joined = rollup_through_customers(_lines(order_lines, basis=basis), segment, [], {"cohort_bucket": _bucket()},
                                       _unit_partials())
     merged = joined.groupBy("cohort_bucket").agg(*merge_sums(["total_revenue", "total_items", "total_profit"]))
     return merged.select("cohort_bucket", _round("total_revenue"), F.col("total_items").cast("bigint"),
                          _round("total_profit")).orderBy(F.col("cohort_bucket").asc_nulls_last())
 
 
-def state_cohort_value(order_lines: DataFrame, customers: DataFrame) -> DataFrame:
+def state_cohort_value(order_lines: DataFrame, customers: DataFrame, basis: str = UNIT) -> DataFrame:
     """Revenue and units per state and cohort, over all countries."""
-    joined = rollup_through_customers(_unit_lines(order_lines), customers, [],
+    joined = rollup_through_customers(_lines(order_lines, basis=basis), customers, [],
                                       {"state": F.col("statefull"), "cohort_bucket": _bucket()},
                                       _unit_partials(profit=None))
     merged = joined.groupBy("state", "cohort_bucket").agg(*merge_sums(["total_revenue", "total_items"]))
@@ -153,15 +153,19 @@ def state_cohort_value(order_lines: DataFrame, customers: DataFrame) -> DataFram
         F.col("cohort_bucket").asc_nulls_last())
 
 
-def cohort_top_product(order_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Top product name by unit-price revenue in each cohort, ties kept.
+def cohort_top_product(order_lines: DataFrame, customers: DataFrame, products: DataFrame,
+                       basis: str = UNIT) -> DataFrame:
+    """Top product name by revenue in each cohort, ties kept.
 
-    Products sharing a name merge; ranking uses the unrounded sums.
+    Lines meet their customers' cohorts in the only shuffle of their size and are summed per
+    cohort and product key at once.  Names are attached to those few sums; products sharing
+    a name merge.  Ranking uses the unrounded sums.
     """
-    lines = with_products(_unit_lines(order_lines, "productkey"), products, ["productname"])
-    joined = rollup_through_customers(lines, customers, ["productname"], {"cohort_bucket": _bucket()},
-                                      [F.sum("revenue").alias("product_revenue")])
-    per_name = joined.groupBy("cohort_bucket", "productname").agg(*merge_sums(["product_revenue"]))
+    cohorts = customers.select("customerkey", _bucket().alias("cohort_bucket"))
+    per_key = _lines(order_lines, "productkey", basis=basis).join(cohorts, "customerkey").groupBy(
+        "cohort_bucket", "productkey").agg(F.sum("revenue").alias("product_revenue"))
+    per_name = with_products(per_key, products, ["productname"]).groupBy("cohort_bucket", "productname").agg(
+        *merge_sums(["product_revenue"]))
     top = top_per_group(per_name, ["cohort_bucket"], "product_revenue", 1)
     return top.select("cohort_bucket", F.col("productname").alias("top_product"),
                       _round("product_revenue")).orderBy(F.col("cohort_bucket").asc_nulls_last(),
@@ -170,7 +174,7 @@ def cohort_top_product(order_lines: DataFrame, customers: DataFrame, products: D
 
 def cohort_category_revenue(order_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, profit and units per cohort and product category."""
-    lines = with_products(_unit_lines(order_lines, "productkey"), products, ["categoryname"])
+    lines = with_products(_lines(order_lines, "productkey"), products, ["categoryname"])
     joined = rollup_through_customers(lines, customers, ["categoryname"], {"cohort_bucket": _bucket()},
                                       _unit_partials(items="units", revenue="revenue", profit="profit"))
     merged = joined.groupBy("cohort_bucket", "categoryname").agg(*merge_sums(["revenue", "profit", "units"]))
@@ -180,7 +184,7 @@ def cohort_category_revenue(order_lines: DataFrame, customers: DataFrame, produc
 
 def cohort_country_value(order_lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, units and profit per customer country and cohort."""
-    joined = rollup_through_customers(_unit_lines(order_lines), customers, [],
+    joined = rollup_through_customers(_lines(order_lines), customers, [],
                                       {"country": F.col("countryfull"), "cohort_bucket": _bucket()},
                                       _unit_partials())
     merged = joined.groupBy("country", "cohort_bucket").agg(
@@ -191,7 +195,7 @@ def cohort_country_value(order_lines: DataFrame, customers: DataFrame) -> DataFr
 
 def yearly_cohort_value(order_lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Per cohort and order year: distinct buyers, revenue and units."""
-    lines = _unit_lines(order_lines, "orderdate").withColumn("order_year", F.year("orderdate"))
+    lines = _lines(order_lines, "orderdate").withColumn("order_year", F.year("orderdate"))
     joined = rollup_through_customers(lines, customers, ["order_year"], {"cohort_bucket": _bucket()},
                                       _unit_partials(profit=None), keep_customerkey=True)
     merged = joined.groupBy("cohort_bucket", "order_year").agg(
@@ -203,7 +207,7 @@ def yearly_cohort_value(order_lines: DataFrame, customers: DataFrame) -> DataFra
 
 def state_top_category(order_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Top category by unit-price revenue per customer country and state."""
-    lines = with_products(_unit_lines(order_lines, "productkey"), products, ["categoryname"])
+    lines = with_products(_lines(order_lines, "productkey"), products, ["categoryname"])
     joined = rollup_through_customers(lines, customers, ["categoryname"],
                                       {"country": F.col("countryfull"), "state": F.col("statefull")},
                                       [F.sum("revenue").alias("category_revenue")])
@@ -280,15 +284,12 @@ def cohort_spend_correlation(order_lines: DataFrame, customers: DataFrame, state
         .where(F.col("start_years") == 1)
     )
     paired = starters.join(spend.where(F.col("spend").isNotNull()), "customerkey")
+    year, amount = F.col("start_year").cast("double"), F.col("spend").cast("double")
     stats = paired.agg(
         F.count(F.lit(1)).alias("customer_count"),
-        F.corr(F.col("start_year").cast("double"), F.col("spend").cast("double")).alias("correlation"),
-    )
-    corr = F.col("correlation")
-    return stats.select(
-        "customer_count",
-        F.when((F.col("customer_count") >= 2) & ~F.isnan(corr), corr).alias("correlation"),
+        F.try_divide(F.covar_pop(year, amount), F.stddev_pop(year) * F.stddev_pop(amount)).alias("correlation"),
     )
+    return stats.select("customer_count", F.when(F.col("customer_count") >= 2, F.col("correlation")).alias("correlation"))
 
 
 # --- readers from a folder of tables ---------------------------------------------

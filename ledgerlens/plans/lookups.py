@@ -32,14 +32,19 @@ def segment_order_lines(order_lines: DataFrame, products: DataFrame, customers:
 
     Product filters are pushed into the broadcast product side; the customer
     filter into the customer scan.  A customer stored twice doubles its lines.
+    Without a filter on products or on customers that table is not joined, and its
+    columns are null.
     """
     lines = order_lines.select("orderkey", "linenumber", "orderdate", "customerkey", "productkey",
                                "quantity", "netprice", "unitcost")
+    product_columns, customer_columns = ["categoryname", "subcategoryname", "productname"], ["countryfull", "statefull"]
     picked = segment_lines(
         lines, products, customers, category=category, subcategory=subcategory, country=country,
-        product_columns=["categoryname", "subcategoryname", "productname"],
-        customer_columns=["countryfull", "statefull"],
+        product_columns=product_columns if category is not None or subcategory is not None else [],
+        customer_columns=customer_columns if country is not None else [],
     )
+    absent = [c for c in product_columns + customer_columns if c not in picked.columns]
+    picked = picked.withColumns({c: F.lit(None).cast("string") for c in absent})
     return picked.select("orderkey", "linenumber", "orderdate", "customerkey", "productkey", "quantity",
                          "netprice", "unitcost", "categoryname", "subcategoryname", "productname",
                          "countryfull", "statefull")

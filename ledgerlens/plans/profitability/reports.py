@@ -12,6 +12,8 @@ Every function takes DataFrames and returns a lazy DataFrame; the
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,15 +78,11 @@ def line_margin_bands(order_lines: DataFrame) -> DataFrame:
 def loss_making_lines(order_lines: DataFrame, limit: int | None = 10) -> DataFrame:
     """Up to ``limit`` lines whose rounded profit is zero or negative.
 
-    The sample is the first loss lines in the order of all output columns,
-    so it is reproducible; Spark computes it as a per-task top-k followed by
-    a merge of at most ``limit`` rows per task, never a full sort.
+    Any such lines will do, so tasks stop as soon as enough are found and nothing is sorted.
     """
     priced = line_financials(order_lines.select(*LOSS_LINE_COLUMNS))
-    losses = priced.where(F.col("profit") <= 0)
-    columns = LOSS_LINE_COLUMNS + ["revenue", "cost", "profit"]
-    ordered = losses.select(*columns).orderBy(*[F.col(c).asc_nulls_last() for c in columns])
-    return ordered if limit is None else ordered.limit(limit)
+    losses = priced.where(F.col("profit") <= 0).select(*LOSS_LINE_COLUMNS, "revenue", "cost", "profit")
+    return losses if limit is None else losses.limit(limit)
 
 
 def profit_range(order_lines: DataFrame) -> DataFrame:
@@ -96,9 +94,9 @@ def profit_range(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def margin_band_distribution(order_lines: DataFrame) -> DataFrame:
-    """Lines per margin band; bands without lines are absent."""
-    banded = with_margin_band(_priced(order_lines))
+def margin_band_distribution(order_lines: DataFrame, edges: list[Decimal] | None = None) -> DataFrame:
+    """Lines per margin band, between ``edges`` if given; bands without lines are absent."""
+    banded = with_margin_band(_priced(order_lines), edges=edges)
     counts = banded.groupBy("margin_band").agg(F.count(F.lit(1)).alias("item_count"))
     return counts.orderBy(F.col("margin_band").asc_nulls_last())
 

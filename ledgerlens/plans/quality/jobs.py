@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import money
 from ledgerlens.operators.dimensions import broadcast_if_small
-from ledgerlens.session import new_output_folder
+from ledgerlens.session import new_output_folder, shared_folder
 from ledgerlens.sources.schemas import ORDER_LINES
 from ledgerlens.sources.tables import StarSchema, read_table
 
@@ -62,7 +62,8 @@ def with_reference_flags(lines: DataFrame, products: DataFrame, customers: DataF
     """
     product_keys = products.select("productkey", F.lit(True).alias("has_product"))
     days = calendar_days.select(F.col("date").alias("orderdate"), F.lit(True).alias("has_date"))
-    unknown = unknown_customer_keys(lines, customers).withColumn("no_customer", F.lit(True))
+    shared_folder(lines.sparkSession)  # a local session gets its checkpoint folder here
+    unknown = unknown_customer_keys(lines, customers).withColumn("no_customer", F.lit(True)).checkpoint()
     if unknown.count() <= unknown_keys_limit:
         unknown = F.broadcast(unknown)
     flagged = (
@@ -108,10 +109,10 @@ def write_quarantine(lines: DataFrame, products: DataFrame, customers: DataFrame
                      calendar_days: DataFrame, accepted_path: str, quarantined_path: str) -> None:
     """Write accepted and quarantined lines as two Parquet tables.
 
-    The classification is checkpointed once to the session's checkpoint
-    folder so the two writes read it back instead of repeating the joins.
+    Only the unknown customer keys are found once and kept, in the session's checkpoint
+    folder.  Each table is then written straight from the scan of the lines.
     """
-    classified = classify_order_lines(lines, products, customers, calendar_days).checkpoint(eager=True)
+    classified = classify_order_lines(lines, products, customers, calendar_days)
     accepted_lines(classified).write.mode("overwrite").parquet(accepted_path)
     quarantined_lines(classified).write.mode("overwrite").parquet(quarantined_path)
 
@@ -132,16 +133,17 @@ def write_distinct_order_lines(lines: DataFrame, path: str) -> None:
 LINE_KEY = ["orderkey", "linenumber"]
 
 
-def with_load_position(scanned: DataFrame) -> DataFrame:
-    """Add where each row was loaded: its file and its index within that file.
+def with_load_position(scanned: DataFrame, batch: Column | None = None) -> DataFrame:
+    """Add where each row was loaded: its batch, its file and its index within that file.
 
     ``scanned`` must be the Parquet scan itself, before any shuffle, since
-    the position comes from the scan's hidden ``_metadata`` column.  Files
-    are taken as loaded in the order of their paths, which is how appended
-    part files are numbered.
+    the position comes from the scan's hidden ``_metadata`` column.  File names don't
+    tell the order of appends, so a table that was loaded in several batches needs ``batch``:
+    a load time or number, or what a batch's folder is called.  Within one batch, files follow their paths.
     """
     return scanned.select(
         "*",
+        (F.lit(0) if batch is None else batch).alias("load_batch"),
         F.col("_metadata.file_path").alias("load_file"),
         F.col("_metadata.row_index").alias("load_row"),
     )
@@ -158,7 +160,7 @@ def latest_line_versions(positioned: DataFrame) -> DataFrame:
     one row per task, and no group is ever sorted or collected whole.
     """
     rest = [c for c in LINE_COLUMNS if c not in LINE_KEY]
-    latest = F.max(F.struct("load_file", "load_row", *rest)).alias("latest")
+    latest = F.max(F.struct("load_batch", "load_file", "load_row", *rest)).alias("latest")
     return positioned.groupBy(*LINE_KEY).agg(latest).select(
         *LINE_KEY, *[F.col(f"latest.{c}").alias(c) for c in rest])
 

@@ -100,21 +100,18 @@ def store_performance_study(spark: SparkSession, tables: StarSchema, output: str
     return export_reports(spark, _store_reports(tables), output)
 
 
-# Studies read their tables as stored: their concurrent reports already keep
-# every core busy, so spreading a narrow input would only add a shuffle.
-
 def run_profitability_study(spark: SparkSession, folder: str) -> DataFrame:
-    tables = StarSchema(spark, folder, spread=False)
+    tables = StarSchema(spark, folder)
     return profitability_study(spark, tables, new_output_folder(spark, "profitability"))
 
 
 def run_customer_cohort_study(spark: SparkSession, folder: str) -> DataFrame:
-    tables = StarSchema(spark, folder, spread=False)
+    tables = StarSchema(spark, folder)
     return customer_cohort_study(spark, tables, new_output_folder(spark, "customer_cohorts"))
 
 
 def run_store_performance_study(spark: SparkSession, folder: str) -> DataFrame:
-    tables = StarSchema(spark, folder, spread=False)
+    tables = StarSchema(spark, folder)
     return store_performance_study(spark, tables, new_output_folder(spark, "store_performance"))
 
 

@@ -11,46 +11,21 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.sources.schemas import SCHEMAS
+from ledgerlens.sources.schemas import SCHEMAS, require_columns
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Tables that grow with the data, with the key columns used to spread a narrow input.
-GROWING_TABLES = {"order_lines": ("orderkey", "linenumber"), "customers": ("customerkey",)}
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of the star schema with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def spread_if_narrow(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash-partition a table whose files give fewer splits than there are cores.
-
-    A table stored as one file, or as a few very large row groups, is
-    scanned by as many tasks as it has splits, and every step before the
-    first shuffle (pricing, broadcast joins, partial aggregation) runs in
-    those few tasks while the other cores wait.  Only in that case are the
-    rows hash-partitioned by ``keys`` over the session's default
-    parallelism.  The partitioning is deterministic, so a retried task sends
-    every row to the same place, and filters on the table still reach the
-    scan.  Even if one key held every row, one task would hold no more than
-    an unspread split already does, so the spread never makes skew worse.  A
-    large input already gives more splits than cores and is returned as it
-    is, so no shuffle is added where it would cost the most.
+    """Read one table of the star schema with its declared schema.
+
+    Raises an error if the files lack one of its columns, which would otherwise read as null.
     """
-    spark = df.sparkSession
-    try:
-        splits = df.rdd.getNumPartitions()
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:  # Spark Connect has no RDDs; leave the input as it is
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    path = table_path(folder, name)
+    require_columns(spark.read.parquet(path), SCHEMAS[name].names, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class StarSchema:
@@ -58,26 +33,19 @@ class StarSchema:
 
     ``StarSchema(spark, folder).order_lines`` and so on; each property reads
     its table once per instance, and nothing is scanned until an action runs.
-    With ``spread`` (the default) a growing table that arrives in fewer
-    splits than there are cores is spread first (:func:`spread_if_narrow`).
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spread: bool = True):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.spread = spread
-
-    def _growing(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.folder, name)
-        return spread_if_narrow(df, GROWING_TABLES[name]) if self.spread else df
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return self._growing("order_lines")
+        return read_table(self.spark, self.folder, "order_lines")
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._growing("customers")
+        return read_table(self.spark, self.folder, "customers")
 
     @cached_property
     def products(self) -> DataFrame:

@@ -38,18 +38,31 @@ from ledgerlens.operators.financials import line_financials
 from ledgerlens.operators.summaries import profit_finish, profit_partials
 from ledgerlens.plans.profitability.reports import order_line_financials
 from ledgerlens.session import new_output_folder
-from ledgerlens.sources.schemas import CUSTOMERS, ORDER_LINES
+from ledgerlens.sources.schemas import CUSTOMERS, ORDER_LINES, require_columns
 from ledgerlens.sources.tables import StarSchema
 
 
+#: Bytes of files that one micro-batch takes at most.
+BATCH_BYTES = 256 << 30
+
+
 def read_file_stream(spark: SparkSession, source: str, schema: T.StructType, base_path: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of Parquet files under ``source`` (a folder or a glob)."""
+                     max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """A stream of Parquet files under ``source`` (a folder or a glob).
+
+    A backlog is worked off in batches of about ``max_bytes_per_trigger``, or of
+    ``max_files_per_trigger`` files if that is given, so a failure repeats one batch only.  Files that lack a declared
+    column raise an error.
+    """
+    existing = spark.read.option("basePath", base_path) if base_path else spark.read
+    require_columns(existing.parquet(source), schema.names, source)
     reader = spark.readStream.schema(schema)
     if base_path:
         reader = reader.option("basePath", base_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(source)
 
 

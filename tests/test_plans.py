@@ -8,7 +8,8 @@ from ledgerlens.plans import approximate, lookups
 from ledgerlens.plans.customers import reports as C
 from ledgerlens.plans.profitability import reports as P
 from ledgerlens.plans.stores import reports as S
-from ledgerlens.sources.tables import StarSchema, read_table, spread_if_narrow
+from ledgerlens.operators.dimensions import broadcast_if_small
+from ledgerlens.sources.tables import StarSchema
 
 REPORTS = [getattr(m, n) for m in (P, C, S, lookups, approximate) for n in dir(m) if n.startswith("run_")]
 
@@ -25,6 +26,7 @@ def plan_text(df) -> str:
 def test_no_python_and_no_cartesian_product(spark, small_folder, run):
     plan = plan_text(run(spark, small_folder))
     assert not [op for op in FORBIDDEN if op in plan]
+    assert "REPARTITION" not in plan  # no shuffle but those that joins and groupings need
 
 
 def test_segment_filters_reach_the_scans(spark, small_folder):
@@ -35,21 +37,21 @@ def test_segment_filters_reach_the_scans(spark, small_folder):
 
 
 def test_scan_reads_only_needed_columns(spark, small_folder):
-    plain = StarSchema(spark, small_folder, spread=False)
-    plan = plan_text(P.profit_range(plain.order_lines))
+    plan = plan_text(P.run_profit_range(spark, small_folder))
     assert "ReadSchema: struct<quantity:int,netprice:double,unitcost:double>" in plan
-    # A narrow input is spread by its key columns, then the only extra columns read.
-    spread = StarSchema(spark, small_folder)
-    plan = plan_text(P.profit_range(spread.order_lines))
-    assert "ReadSchema: struct<orderkey:bigint,linenumber:int,quantity:int,netprice:double,unitcost:double>" in plan
-
-
-def test_spread_only_for_narrow_inputs(spark, small_folder):
-    narrow = read_table(spark, small_folder, "order_lines")
-    assert narrow.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    assert spread_if_narrow(narrow, ("orderkey",)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = narrow.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_if_narrow(wide, ("orderkey",)) is wide
+
+
+def test_dimensions_are_broadcast_by_their_own_size_check(spark, small_folder):
+    products = StarSchema(spark, small_folder).products
+    lines = StarSchema(spark, small_folder).order_lines
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_text(P.category_profitability(lines, products))
+        assert "BroadcastHashJoin" in plan_text(lines.join(broadcast_if_small(products), "productkey"))
+        assert "BroadcastHashJoin" not in plan_text(lines.join(broadcast_if_small(products, limit_bytes=10), "productkey"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_small_dimensions_are_broadcast(spark, small_folder):

@@ -101,3 +101,46 @@ def test_latest_line_version_is_the_last_loaded_even_when_it_repeats_an_older_on
     sales.coalesce(1).write.parquet(str(tmp_path / "order_lines.parquet"))
     got = Q.latest_line_versions(Q.with_load_position(read_table(spark, str(tmp_path), "order_lines")))
     assert {r.orderkey: r.quantity for r in got.collect()} == {7: 2, 4: None}
+
+
+def test_latest_version_follows_the_batch_and_not_the_file_name(spark, tmp_path):
+    import builders
+    from ledgerlens.sources.tables import read_table
+
+    table = tmp_path / "order_lines.parquet"
+    # The later batch has the file name that sorts first.
+    for name, quantity in (("b", 1), ("a", 5)):
+        builders.lines(spark, [{"quantity": quantity}]).coalesce(1).write.parquet(str(tmp_path / name))
+        part = next((tmp_path / name).glob("*.parquet"))
+        table.mkdir(exist_ok=True)
+        (table / f"{name}.parquet").write_bytes(part.read_bytes())
+    batch = F.when(F.endswith(F.col("_metadata.file_name"), F.lit("a.parquet")), 2).otherwise(1)
+    got = Q.latest_line_versions(Q.with_load_position(read_table(spark, str(tmp_path), "order_lines"), batch))
+    assert [r.quantity for r in got.collect()] == [5]
+
+
+def test_quarantine_gives_the_first_reason_that_applies(spark, tmp_path):
+    import datetime as dt
+
+    import builders
+
+    early = dt.date(2014, 1, 1)
+    sales = builders.lines(spark, [
+        {}, {"netprice": None, "productkey": 9, "customerkey": 9, "orderdate": early},
+        {"productkey": 9, "customerkey": 9, "orderdate": early}, {"customerkey": 9, "orderdate": early}, {"orderdate": early}])
+    paths = str(tmp_path / "accepted"), str(tmp_path / "quarantined")
+    Q.write_quarantine(sales, builders.products(spark, [{"productkey": 1}]), builders.customers(spark, [{"customerkey": 1}]),
+                       builders.calendar(spark, dt.date(2019, 3, 1), dt.date(2019, 3, 31)), *paths)
+    assert [r.orderkey for r in spark.read.parquet(paths[0]).collect()] == [1]
+    assert {r.orderkey: r.reason for r in spark.read.parquet(paths[1]).collect()} == {
+        2: "missing_amount", 3: "unknown_product", 4: "unknown_customer", 5: "undated"}
+
+
+def test_a_renamed_column_is_an_error(spark, tmp_path):
+    import builders
+    import pytest
+    from ledgerlens.plans.profitability import reports as P
+
+    builders.lines(spark, [{}]).withColumnRenamed("netprice", "price").write.parquet(str(tmp_path / "order_lines.parquet"))
+    with pytest.raises(ValueError, match="netprice"):
+        P.run_profit_range(spark, str(tmp_path))

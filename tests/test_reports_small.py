@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 import builders
+import pytest
 from pyspark.sql import functions as F
+from ledgerlens.plans import lookups
 from ledgerlens.plans.customers import reports as C
 from ledgerlens.plans.profitability import reports as P
 from ledgerlens.plans.stores import reports as S
@@ -191,7 +193,7 @@ def test_delivery_delay_counts_early_and_undelivered_apart(spark):
     sales = builders.lines(spark, [
         {"storekey": 1, "deliverydate": day},                           # same day
         {"storekey": 1, "deliverydate": dt.date(2019, 3, 9)},           # four days
-        {"storekey": 1, "deliverydate": dt.date(2019, 3, 9)},           # repeated row counts again
+        {"storekey": 1, "deliverydate": dt.date(2019, 3, 9)},           # another line of the same order
         {"storekey": 1, "deliverydate": dt.date(2019, 3, 1)},           # before the order day
         {"storekey": 1, "deliverydate": None},                          # not delivered
         {"storekey": 2, "deliverydate": None},                          # store with no delivered line
@@ -205,11 +207,11 @@ def test_delivery_delay_counts_early_and_undelivered_apart(spark):
     }
 
 
-def test_order_basket_size_counts_orders_once_and_repeats_as_loaded(spark):
+def test_order_basket_size_counts_each_order_once(spark):
     sales = builders.lines(spark, [
         {"storekey": 1, "quantity": 2, "netprice": 10.0},
         {"storekey": 1, "quantity": 1, "netprice": 5.0},
-        {"storekey": 1, "quantity": 1, "netprice": 5.0},               # repeated row counts again
+        {"storekey": 1, "quantity": 1, "netprice": 5.0},               # another line of the same order
         {"storekey": 1, "quantity": None, "netprice": 5.0},            # no units, no revenue
         {"storekey": 2, "quantity": -1, "netprice": 4.0},              # a return alone
     ]).withColumn("orderkey", F.when(F.col("storekey") == 1, F.lit(10)).otherwise(F.lit(20)))
@@ -218,3 +220,73 @@ def test_order_basket_size_counts_orders_once_and_repeats_as_loaded(spark):
         1: (2019, 1, 4, 4, Decimal("30.00"), 4.0, 4.0),
         2: (2019, 1, 1, -1, Decimal("-4.00"), 1.0, -1.0),
     }
+
+
+def test_loss_making_lines_are_some_lines_without_profit(spark):
+    sales = builders.lines(spark, [{"netprice": float(n), "unitcost": 5.0} for n in range(10)])
+    assert {r.orderkey for r in P.loss_making_lines(sales, None).collect()} == {1, 2, 3, 4, 5, 6}
+    some = P.loss_making_lines(sales, 4).collect()
+    assert len(some) == 4 and all(r.profit <= 0 for r in some)
+
+
+@pytest.mark.parametrize("years,prices", [((2001, 2001, 2001), (1.0, 2.0, 3.0)), ((2001, 2002, 2003), (2.0, 2.0, 2.0))])
+def test_correlation_without_variance_is_null(spark, years, prices):
+    people = builders.customers(spark, [{"customerkey": i, "startdt": dt.date(y, 1, 1)} for i, y in enumerate(years)])
+    sales = builders.lines(spark, [{"customerkey": i, "netprice": p} for i, p in enumerate(prices)])
+    assert tuple(C.cohort_spend_correlation(sales, people).first()) == (3, None)
+
+
+def test_correlation_of_a_straight_line_is_one(spark):
+    people = builders.customers(spark, [{"customerkey": i, "startdt": dt.date(2000 + i, 1, 1)} for i in range(4)])
+    sales = builders.lines(spark, [{"customerkey": i, "netprice": 2.0 * i} for i in range(4)])
+    assert C.cohort_spend_correlation(sales, people).first().correlation == pytest.approx(1)
+
+
+def test_segment_without_a_filter_does_not_join_its_table(spark):
+    sales = builders.lines(spark, [{"customerkey": 1}, {"customerkey": 99}, {"productkey": 99}])
+    people = builders.customers(spark, [{"customerkey": 1}, {"customerkey": 1}])  # stored twice
+    things = builders.products(spark, [{"productkey": 1}])
+    rows = lookups.segment_order_lines(sales, things, people, country=None).collect()
+    assert sorted((r.orderkey, r.productname, r.countryfull) for r in rows) == [(1, "Thing", None), (2, "Thing", None)]
+    rows = lookups.segment_order_lines(sales, things, people, None, None, None).collect()
+    assert sorted((r.orderkey, r.productname, r.countryfull) for r in rows) == [(k, None, None) for k in (1, 2, 3)]
+
+
+def test_extended_basis_counts_quantity(spark):
+    sales = builders.lines(spark, [{"quantity": 3, "netprice": 10.0, "unitcost": 4.0}])
+    people, things = builders.customers(spark, [{"customerkey": 1}]), builders.products(spark, [{"productkey": 1}])
+    shops = builders.stores(spark, [{"storekey": 1, "squaremeters": 10.0}])
+    for basis, revenue in (("unit", 10), ("extended", 30)):
+        assert C.cohort_value(sales, people, basis=basis).first().total_revenue == revenue
+        assert C.state_cohort_value(sales, people, basis=basis).first().total_revenue == revenue
+        assert C.state_category_spend(sales, people, things, basis=basis).first().total_revenue == revenue
+        assert C.cohort_top_category(sales, people, things, basis=basis).first().revenue == revenue
+        assert C.cohort_top_product(sales, people, things, basis=basis).first().product_revenue == revenue
+        assert S.store_size_profitability(sales, shops, basis=basis).first().revenue == revenue
+        assert S.country_store_footprint(sales, shops, basis=basis).first().total_revenue == revenue
+
+
+def test_margin_bands_with_own_edges(spark):
+    sales = builders.lines(spark, [{"netprice": 100.0, "unitcost": float(c)} for c in (120, 100, 95, 90, 50)])
+    edges = [Decimal("0"), Decimal("0.05"), Decimal("0.125")]
+    got = {r.margin_band: r.item_count for r in P.margin_band_distribution(sales, edges).collect()}
+    assert got == {"< 0%": 1, "0% - 5%": 2, "5% - 12.5%": 1, "> 12.5%": 1}
+
+
+def test_store_month_category_and_channel_values(spark):
+    sales = builders.lines(spark, [
+        {"storekey": 1, "quantity": 2}, {"storekey": 1, "productkey": 2, "netprice": 8.0},
+        {"storekey": 999999, "orderdate": dt.date(2020, 1, 9)}])
+    shops = builders.stores(spark, [{"storekey": 1}, {"storekey": 999999, "countryname": "Online"}])
+    things = builders.products(spark, [{"productkey": 1}, {"productkey": 2, "categoryname": "Audio"}])
+    months = {(r.storekey, r.revenue, r.profit) for r in S.store_monthly_revenue(sales).collect()}
+    assert months == {(1, Decimal("28.00"), Decimal("13.00")), (999999, Decimal("10.00"), Decimal("5.00"))}
+    by_category = {(r.storekey, r.categoryname, r.revenue) for r in S.store_category_profitability(sales, things, shops).collect()}
+    assert by_category == {(1, "Computers", Decimal("20.00")), (1, "Audio", Decimal("8.00")), (999999, "Computers", Decimal("10.00"))}
+
+
+def test_order_line_calendar_values(spark):
+    days = builders.calendar(spark, dt.date(2019, 3, 1), dt.date(2019, 3, 31))
+    sales = builders.lines(spark, [{}, {"orderdate": dt.date(2014, 1, 1)}])
+    assert [tuple(r) for r in lookups.order_line_calendar(sales, days).collect()] == [
+        (1, 0, dt.date(2019, 3, 5), 2019, "March", "Mar", "Mar 2019", 3)]
