@@ -72,14 +72,18 @@ def revenue_summary(priced: DataFrame, by: list[str]) -> DataFrame:
     The mean is the exact total over the number of lines with a revenue,
     computed in double so no decimal digits are lost to a division.
     """
-    agg = priced.groupBy(*by).agg(
+    return revenue_finish(priced.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_items"),
         F.sum("revenue").alias("total_revenue"),
         F.count("revenue").alias("revenue_lines"),
-    )
-    return agg.select(
+    ), by)
+
+
+def revenue_finish(df: DataFrame, by: list[str]) -> DataFrame:
+    """Final REVENUE columns from merged (or single-step) partials."""
+    return df.select(
         *by,
-        "total_items",
+        F.col("total_items").cast("bigint").alias("total_items"),
         F.col("total_revenue").cast(money.TOTAL).alias("total_revenue"),
         F.when(F.col("revenue_lines") > 0,
                F.col("total_revenue").cast("double") / F.col("revenue_lines")).alias("avg_revenue_per_item"),

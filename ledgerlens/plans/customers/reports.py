@@ -86,6 +86,13 @@ def cohort_customer_counts(customers: DataFrame) -> DataFrame:
         F.countDistinct("customerkey").alias("customer_count"))
 
 
+def cohort_sums(order_lines: DataFrame, customers: DataFrame, basis: str = UNIT) -> DataFrame:
+    """Sums per state, cohort and product key, from which every report on states and cohorts follows."""
+    dim = customers.select("customerkey", F.col("statefull").alias("state"), _bucket().alias("cohort_bucket"))
+    joined = _lines(order_lines, "productkey", basis=basis).join(dim, "customerkey")
+    return joined.groupBy("state", "cohort_bucket", "productkey").agg(*_unit_partials())
+
+
 # --- lines through customers ---------------------------------------------------
 
 def state_category_spend(order_lines: DataFrame, customers: DataFrame, products: DataFrame,
@@ -96,6 +103,11 @@ def state_category_spend(order_lines: DataFrame, customers: DataFrame, products:
     joined = rollup_through_customers(
         lines, customer_segment(customers, states=states, columns=["statefull"]), ["categoryname"],
         {"state": F.col("statefull")}, _unit_partials(profit=None))
+    return spend_of_states(joined)
+
+
+def spend_of_states(joined: DataFrame) -> DataFrame:
+    """The spend report from sums per state and category, at any finer grain."""
     spend = joined.groupBy("state", "categoryname").agg(*merge_sums(["total_items", "total_revenue"]))
     spend = spend.select("state", "categoryname", F.col("total_items").cast("bigint"),
                          F.col("total_revenue").cast(money.TOTAL6).alias("total_revenue"))
@@ -116,6 +128,11 @@ def cohort_top_category(order_lines: DataFrame, customers: DataFrame, products:
     segment = customer_segment(customers, states=[state], columns=["startdt"]).where(_bucket().isNotNull())
     joined = rollup_through_customers(lines, segment, ["categoryname"], {"cohort_bucket": _bucket()},
                                       _unit_partials(items=None, revenue="revenue", profit="profit"))
+    return top_categories(joined)
+
+
+def top_categories(joined: DataFrame) -> DataFrame:
+    """The top category report from sums per cohort and category, at any finer grain."""
     per_category = joined.groupBy("cohort_bucket", "categoryname").agg(*merge_sums(["revenue", "profit"]))
     cohort = Window.partitionBy("cohort_bucket")
     with_totals = per_category.withColumns({
@@ -136,6 +153,11 @@ def cohort_value(order_lines: DataFrame, customers: DataFrame, state: str = DEFA
     segment = customer_segment(customers, states=[state], columns=["startdt"])
     joined = rollup_through_customers(_lines(order_lines, basis=basis), segment, [], {"cohort_bucket": _bucket()},
                                       _unit_partials())
+    return value_of_cohorts(joined)
+
+
+def value_of_cohorts(joined: DataFrame) -> DataFrame:
+    """The cohort value report from sums per cohort, at any finer grain."""
     merged = joined.groupBy("cohort_bucket").agg(*merge_sums(["total_revenue", "total_items", "total_profit"]))
     return merged.select("cohort_bucket", _round("total_revenue"), F.col("total_items").cast("bigint"),
                          _round("total_profit")).orderBy(F.col("cohort_bucket").asc_nulls_last())
@@ -146,6 +168,11 @@ def state_cohort_value(order_lines: DataFrame, customers: DataFrame, basis: str
     joined = rollup_through_customers(_lines(order_lines, basis=basis), customers, [],
                                       {"state": F.col("statefull"), "cohort_bucket": _bucket()},
                                       _unit_partials(profit=None))
+    return value_of_state_cohorts(joined)
+
+
+def value_of_state_cohorts(joined: DataFrame) -> DataFrame:
+    """The state and cohort report from sums per state and cohort, at any finer grain."""
     merged = joined.groupBy("state", "cohort_bucket").agg(*merge_sums(["total_revenue", "total_items"]))
     return merged.select("state", "cohort_bucket", _round("total_revenue"),
                          F.col("total_items").cast("bigint")).orderBy(
@@ -164,8 +191,12 @@ def cohort_top_product(order_lines: DataFrame, customers: DataFrame, products: D
     cohorts = customers.select("customerkey", _bucket().alias("cohort_bucket"))
     per_key = _lines(order_lines, "productkey", basis=basis).join(cohorts, "customerkey").groupBy(
         "cohort_bucket", "productkey").agg(F.sum("revenue").alias("product_revenue"))
-    per_name = with_products(per_key, products, ["productname"]).groupBy("cohort_bucket", "productname").agg(
-        *merge_sums(["product_revenue"]))
+    return top_products(with_products(per_key, products, ["productname"]))
+
+
+def top_products(joined: DataFrame) -> DataFrame:
+    """The top product report from sums per cohort and product name, at any finer grain."""
+    per_name = joined.groupBy("cohort_bucket", "productname").agg(*merge_sums(["product_revenue"]))
     top = top_per_group(per_name, ["cohort_bucket"], "product_revenue", 1)
     return top.select("cohort_bucket", F.col("productname").alias("top_product"),
                       _round("product_revenue")).orderBy(F.col("cohort_bucket").asc_nulls_last(),

@@ -62,3 +62,24 @@ def test_store_study_counts_match_reports(spark, small_folder, tmp_path):
         "store_size_profitability": S.store_size_profitability(tables.order_lines, tables.stores).count(),
         "country_store_footprint": S.country_store_footprint(tables.order_lines, tables.stores).count(),
     }
+
+
+def test_studies_write_what_each_report_gives(spark, data_root, tmp_path):
+    """Every CSV equals its own report, also after a second run to the same folder."""
+    from ledgerlens.plans.customers import reports as C
+    from ledgerlens.plans.profitability import reports as P
+    from ledgerlens.plans.stores import reports as S
+
+    folder = f"{data_root}/odd"
+    for name in ("profitability", "customer_cohort", "store_performance"):
+        run, output = getattr(studies, f"run_{name}_study"), str(tmp_path / name)
+        run(spark, folder, output)
+        for row in run(spark, folder, output).collect():
+            module = next(m for m in (P, C, S) if hasattr(m, f"run_{row.report}"))
+            report = getattr(module, f"run_{row.report}")(spark, folder)
+            written = read_report_csv(spark, f"{output}/{row.report}", report.schema)
+            assert row.row_count == report.count() and written.columns == report.columns
+            if row.report == "loss_making_lines":  # any such lines will do
+                assert all(r.profit <= 0 for r in written.collect())
+            else:
+                assert_same_rows(rows_of(written), rows_of(report), row.report)
