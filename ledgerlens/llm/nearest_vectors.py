@@ -69,8 +69,8 @@ def nearest_vectors(
     """The ``neighbours`` nearest of ``vectors`` to each of ``queries`` (both vec_id, embedding), by Euclidean distance.
 
     Returns query_id, rank (from 1), vec_id and score (the distance, in double precision),
-    ties to the smaller vec_id; a query's own row is no neighbour of it.  At least the share
-    ``verified`` of all vectors is compared exactly with each query.  Vectors that are null, empty, zero or
+    ties to the smaller vec_id; a query's own row is no neighbour of it.  In each part of the tables, at least the share
+    ``verified`` of the vectors and ten times ``neighbours`` more are compared exactly with each query.  Vectors that are null, empty, zero or
     hold a null or non-finite number take no part, and only vectors of the same size are
     compared.  Queries go in blocks over parts of the vectors, so no task holds either table.
     """
@@ -98,7 +98,7 @@ def nearest_vectors(
             (ids, points), (query_ids, centres) = matrix(inside), matrix(asking)
             index = Tables(points, tables)
             for query, centre in zip(query_ids, centres):
-                near = index.candidates(centre, neighbours + 1 + int(verified * len(ids)))
+                near = index.candidates(centre, 10 * neighbours + 1 + int(verified * len(ids)))
                 near = near[ids[near] != query]
                 score = np.sqrt(((points[near] - centre) ** 2).sum(axis=1))
                 best = np.lexsort((ids[near], score))[:neighbours]
