@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.inputs import read, text_steps
+from ledgerlens.llm.inputs import read, text_steps, texts_of
 from ledgerlens.llm.ranges import BYTES, Sequence, words
 
 #: Items that are sent to the tasks together, at most so many and so many bytes; further ones take another pass.
@@ -123,7 +123,7 @@ def benchmark_overlap(
     Returns doc_id, item_id, first_word (where the most similar window starts, in words)
     and similarity, a row for each document and item.  Case and punctuation don't count.
     Null texts and texts without words match nothing, empty tables give no rows, repeated
-    documents are each reported, and other columns are ignored.  The benchmark is worked through
+    documents are each reported, rows without a doc_id are left out, and other columns are ignored.  The benchmark is worked through
     in blocks of bounded size, one pass over the documents for each.
     """
     schema = "doc_id long, item_id long, first_word long, similarity double"
@@ -145,7 +145,7 @@ def benchmark_overlap(
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                                  ["doc_id", "item_id", "first_word", "similarity"])
 
-        return docs.select("doc_id", "text").mapInArrow(work, schema)
+        return texts_of(docs).mapInArrow(work, schema)
 
     return reduce(DataFrame.union, [search(index_items(rows, shingle, radius)) for rows in _blocks(benchmark)])
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Bytes of text that one vectorised step works on; a longer document is a step of its own.
 STEP_BYTES = 1 << 20
@@ -16,6 +17,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (long) and ``text`` of the rows that have a doc_id."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+
+
 def text_steps(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Cut a batch into steps of about ``STEP_BYTES``: ids, UTF-8 bytes and the borders of each text in them.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.inputs import read
+from ledgerlens.llm.inputs import read, texts_of
 from ledgerlens.session import shared_folder
 
 #: Distinct fingerprints that one shard should hold.
@@ -59,7 +59,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(np.frombuffer(bits, ">i8").astype(np.int64))], ["doc_id", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, bits long")
+    return texts_of(docs).mapInArrow(work, "doc_id long, bits long")
 
 
 def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -176,7 +176,7 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> Data
 
     Returns doc_id, fingerprint (16 hexadecimal digits) and component_id, the smallest
     doc_id of the group.  Texts that are null, empty or without words all have the
-    fingerprint zero and are linked like any other; an empty table gives no rows.
+    fingerprint zero and are linked like any other; an empty table gives no rows, and rows without a doc_id are left out.
     """
     shared_folder(docs.sparkSession)  # a local session gets its checkpoint folder here
     prints = fingerprints(docs, shingle).checkpoint()

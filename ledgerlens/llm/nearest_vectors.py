@@ -71,14 +71,14 @@ def nearest_vectors(
     Returns query_id, rank (from 1), vec_id and score (the distance, in double precision),
     ties to the smaller vec_id; a query's own row is no neighbour of it.  In each part of the tables, at least the share
     ``verified`` of the vectors and ten times ``neighbours`` more are compared exactly with each query.  Vectors that are null, empty, zero or
-    hold a null or non-finite number take no part, and only vectors of the same size are
+    hold a null or non-finite number, or have no vec_id, take no part, and only vectors of the same size are
     compared.  Queries go in blocks over parts of the vectors, so no task holds either table.
     """
     numbers = "transform(embedding, x -> CAST(x AS DOUBLE))"
     sound = f"aggregate({numbers}, true, (ok, x) -> ok AND x IS NOT NULL AND NOT isnan(x) AND abs(x) < DOUBLE('Infinity')) AND exists({numbers}, x -> x <> 0)"
 
     def usable(df: DataFrame) -> DataFrame:
-        return df.select("vec_id", "embedding").where(f"coalesce({sound}, false)").withColumn("size", F.size("embedding"))
+        return df.select("vec_id", "embedding").where(f"vec_id IS NOT NULL AND coalesce({sound}, false)").withColumn("size", F.size("embedding"))
 
     vectors, queries = usable(vectors), store(usable(queries), "queries")
     parts = max(1, -(-vectors.count() // PART_ROWS))

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.inputs import read
+from ledgerlens.llm.inputs import read, texts_of
 from ledgerlens.llm.tokens import encode_texts, vocabulary
 from ledgerlens.session import new_output_folder
 
@@ -91,7 +91,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
     names = ["doc_id", "piece", "start", "length", "part", "slot", "ids"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
     schema = "doc_id long, piece int, start long, length long, part int, slot long, ids binary"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return texts_of(docs).mapInArrow(cut, schema)
 
 
 def pack(
@@ -101,7 +101,7 @@ def pack(
 
     Returns a row per piece: doc_id, piece, start, length, ids (little-endian unsigned 32-bit),
     sequence_id and offset.  A null or empty text is its end id alone; an empty table gives
-    no rows; repeated rows are packed each; other columns are ignored.  The pieces are written
+    no rows; repeated rows are packed each; rows without a doc_id are left out, and other columns are ignored.  The pieces are written
     to ``output``, by default a new folder in the shared one, so that ranks stay fixed if an
     executor is lost.
     """

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.inputs import read, text_steps
+from ledgerlens.llm.inputs import read, text_steps, texts_of
 from ledgerlens.llm.ranges import Sequence, anchored_runs, words
 from ledgerlens.llm.repeats import RUN_SCHEMA, run_rows, settle
 from ledgerlens.llm.steps import discard, store
@@ -52,10 +52,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Words end at ASCII white space.  Repeats are judged on the texts as they came in, and
     "earlier" means a smaller doc_id; the first document keeps its passage.  Returns doc_id, text (the words kept,
     joined by one space), n_words and n_removed.  Null and empty texts have no words, a
-    text under ``length`` words stays whole, other columns are ignored, and rows with an
+    text under ``length`` words stays whole, rows without a doc_id and other columns are left out, and rows with an
     equal doc_id count as one document.
     """
-    docs = docs.select("doc_id", "text")
+    docs = texts_of(docs)
     found = repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.inputs import read, text_steps
+from ledgerlens.llm.inputs import read, text_steps, texts_of
 from ledgerlens.llm.ranges import BYTES, Sequence, anchored_runs, mix, single_bytes
 from ledgerlens.llm.repeats import RUN_SCHEMA, run_rows, settle, steps_with_lists
 from ledgerlens.llm.steps import discard, store
@@ -129,10 +129,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, whole_characters:
     documents, and stay in the document with the smallest doc_id.  Returns doc_id, kept (binary, what is left), n_bytes,
     n_removed and n_spans (removed stretches).  A stretch can begin or end within a character; with
     ``whole_characters`` the rest of such a character goes too.  Null and empty texts have no bytes, a text
-    under ``length`` bytes stays whole, other columns are ignored, and rows with an equal
+    under ``length`` bytes stays whole, rows without a doc_id and other columns are left out, and rows with an equal
     doc_id count as one document.  doc_id is zero or more.
     """
-    docs = docs.select("doc_id", "text")
+    docs = texts_of(docs)
     found = repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.inputs import read, text_steps
+from ledgerlens.llm.inputs import read, text_steps, texts_of
 
 WIDTH, FILTERS, CHUNK = 8, 16, 256
 #: Chunks of a document that training sees; where it has fewer, they repeat.
@@ -43,8 +43,8 @@ class Network:
         return out
 
     def combine(self, strongest: np.ndarray) -> np.ndarray:
-        """The logit of each chunk."""
-        return np.maximum(strongest + self.bias, 0) @ self.weights + self.last
+        """The logit of each chunk; the same for equal chunks, whatever else is computed with them."""
+        return (np.maximum(strongest + self.bias, 0) * self.weights).sum(axis=1) + self.last
 
     def scores(self, content: np.ndarray, borders: np.ndarray) -> np.ndarray:
         """The probability for each text between ``borders``."""
@@ -132,7 +132,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, train_docs: int = 4_000) ->
     counts = {row["label"]: row["n"] for row in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
     chosen = [labels.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_docs // 2) for k in (0, 1)]
     chosen = F.broadcast(chosen[0].union(chosen[1]))  # at most train_docs rows
-    rows = sampled_chunks(docs.select("doc_id", "text").join(chosen, "doc_id")).collect()
+    rows = sampled_chunks(texts_of(docs).join(chosen, "doc_id")).collect()
     found = np.array([row["label"] for row in rows])
     if len(set(found.tolist())) < 2:
         return None
@@ -144,7 +144,7 @@ def score_quality(docs: DataFrame, network: Network | None) -> DataFrame:
     """``doc_id`` and ``score``, the probability of good quality, for every whole text.
 
     Null and empty texts are scored as a single zero byte.  Without a network every score is 1, so that
-    nothing is rejected.  Repeated rows are each scored and other columns are ignored.
+    nothing is rejected.  Repeated rows are each scored, rows without a doc_id are left out, and other columns are ignored.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,8 +153,8 @@ def score_quality(docs: DataFrame, network: Network | None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(np.concatenate([*scores, []]))], ["doc_id", "score"])
 
     if network is None:
-        return docs.select("doc_id", F.lit(1.0).alias("score"))
-    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, score double")
+        return texts_of(docs).select("doc_id", F.lit(1.0).alias("score"))
+    return texts_of(docs).mapInArrow(work, "doc_id long, score double")
 
 
 def held_out() -> Column:

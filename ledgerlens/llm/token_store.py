@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.id_coder import BLOCK, decode, encode
-from ledgerlens.llm.inputs import read
+from ledgerlens.llm.inputs import read, texts_of
 from ledgerlens.llm.tokens import encode_texts, vocabulary
 from ledgerlens.session import new_output_folder
 
@@ -45,7 +45,7 @@ def _coded(ids: np.ndarray) -> Iterator[tuple[bytes, int]]:
 def write_tokens(docs: DataFrame, tokenizer: str, output: str, end_id: int = 1) -> None:
     """Write the ids of all documents (``doc_id``, ``text``), each followed by ``end_id``, to the table ``output``.
 
-    A null or empty text has its end id alone.  An empty table gives an empty store.
+    A null or empty text has its end id alone, and rows without a doc_id are left out.  An empty table gives an empty store.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +82,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, output: str, end_id: int = 1)
         if sections[0][0]:
             yield written()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(work, STORE_SCHEMA).write.parquet(output)
 
 

@@ -32,6 +32,7 @@ def texts() -> dict[int, str | None]:
 @pytest.fixture(scope="session")
 def docs(spark, texts):
     rows = [(key, text, *([7] * len(CLASHING))) for key, text in texts.items()]
+    rows.append((None, words(10, 90), *([None] * len(CLASHING))))  # left out by every operator
     schema = "doc_id long, text string, " + ", ".join(f"{name} long" for name in CLASHING)
     return spark.createDataFrame(rows, schema).repartition(5)
 
