@@ -1,7 +1,8 @@
 """Clean a corpus and pack it into training sequences, one stage after another.
 
 ``run(spark, folder)`` takes ``documents``, ``labels`` and ``benchmark`` from the folder.
-Each stage works on all documents that the one before has kept.
+Each stage works on all documents that the one before has kept, with all their columns.
+Rows without a doc_id go; null and empty texts count as empty.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Documents that the quality classifier does not reject; it learns from all labels."""
     labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     scores = score_quality(docs, fit_quality(docs, labels)).where("score < 0.5").select("doc_id").distinct()
-    return docs.join(scores, "doc_id", "left_anti").select(docs.columns)
+    return docs.where("doc_id IS NOT NULL").join(scores, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +37,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Documents without the strings of 50 bytes that an earlier one has; those with nothing left go."""
     cut = remove_repeated_strings(docs, whole_characters=True).where("n_removed > 0")
     cut = cut.select("doc_id", F.col("kept").cast("string").alias("rest"))
-    changed = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("rest", "text"))
+    changed = docs.where("doc_id IS NOT NULL").join(cut, "doc_id", "left").withColumn("text", F.coalesce("rest", "text"))
     changed = changed.withColumn("n_chars", F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest")))
     return changed.where("rest IS NULL OR trim(rest) <> ''").select(docs.columns)
 
@@ -44,7 +45,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
     found = benchmark_overlap(docs, read(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return docs.where("doc_id IS NOT NULL").join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
