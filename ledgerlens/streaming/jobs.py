@@ -12,10 +12,10 @@ batch, so no row is lost or counted twice.
 
 * Line tables append through the file sink, whose own log makes each batch's
   output visible exactly once.
-* Running aggregates run in complete mode and overwrite a small Parquet
-  table with the full current result in ``foreachBatch``; rewriting the
-  whole result is idempotent, so a batch replayed after a failure leaves the
-  same table.  Results are bounded by the number of categories, stores,
+* Running aggregates run in complete mode and write the full current result
+  of each batch as a new version in ``foreachBatch``; a batch replayed after a
+  failure writes the same version again, and :func:`read_running_report`
+  reads the newest complete one.  Results are bounded by the number of categories, stores,
   months or countries, never by the number of lines.
 * No watermark is set: late rows must still update months and groups that
   were already reported, and the state is bounded by the group count.  The
@@ -70,15 +70,22 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def _overwrite_into(path: str):
+def _new_version_in(path: str):
+    """Write each batch's result as one file in a folder of its own, so that the one before stays readable."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
     return write
 
 
+def read_running_report(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result of a running report."""
+    newest = spark.read.parquet(path).agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{path}/version={newest}")
+
+
 def _complete_to_table(result: DataFrame, table_path: str, checkpoint: str, trigger: dict | None,
                        name: str | None = None) -> StreamingQuery:
-    writer = result.writeStream.outputMode("complete").foreachBatch(_overwrite_into(table_path)) \
+    writer = result.writeStream.outputMode("complete").foreachBatch(_new_version_in(table_path)) \
         .option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -153,7 +160,7 @@ def running_customers_by_country(customers: DataFrame) -> DataFrame:
 
 def start_running_report(result: DataFrame, table_path: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Keep the latest full result of a running aggregate in a Parquet table."""
+    """Keep the full result of a running aggregate up to date; see :func:`read_running_report`."""
     return _complete_to_table(result, table_path, checkpoint, trigger)
 
 
@@ -164,17 +171,18 @@ def _table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructT
     return read_file_stream(spark, f"{base}/{name}.parquet*", schema, base_path=base)
 
 
-def _drain(spark: SparkSession, name: str, start) -> DataFrame:
+def _drain(spark: SparkSession, name: str, start, read=read_running_report) -> DataFrame:
     out = new_output_folder(spark, name)
     query = start(f"{out}/table", f"{out}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/table")
+    return read(spark, f"{out}/table")
 
 
 def run_streaming_order_line_financials(spark: SparkSession, folder: str) -> DataFrame:
     lines = _table_stream(spark, folder, "order_lines", ORDER_LINES)
     return _drain(spark, "streamed_line_financials",
-                  lambda table, ck: start_order_line_financials(lines, table, ck))
+                  lambda table, ck: start_order_line_financials(lines, table, ck),
+                  lambda session, table: session.read.parquet(table))
 
 
 def run_incremental_order_line_financials(spark: SparkSession, folder: str) -> DataFrame:

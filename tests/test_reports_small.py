@@ -290,3 +290,22 @@ def test_order_line_calendar_values(spark):
     sales = builders.lines(spark, [{}, {"orderdate": dt.date(2014, 1, 1)}])
     assert [tuple(r) for r in lookups.order_line_calendar(sales, days).collect()] == [
         (1, 0, dt.date(2019, 3, 5), 2019, "March", "Mar", "Mar 2019", 3)]
+
+
+def test_enriched_lines_keep_lines_of_unknown_keys(spark):
+    from ledgerlens.plans.tables import enriched_order_lines
+
+    sales = builders.lines(spark, [{"quantity": 2}, {"customerkey": 9, "productkey": 9, "orderdate": dt.date(2014, 1, 1)}])
+    wide = enriched_order_lines(sales, builders.products(spark, [{"productkey": 1}]), builders.customers(spark, [{"customerkey": 1}]),
+                                builders.calendar(spark, dt.date(2019, 3, 1), dt.date(2019, 3, 31)))
+    assert {tuple(r) for r in wide.drop("linenumber", "orderdate", "cost").collect()} == {
+        (1, 2, Decimal("20.00"), Decimal("10.00"), "Computers", "Desktops", "Thing", "United States", "California", "2001 - 2005", 2019, "Mar"),
+        (2, 1, Decimal("10.00"), Decimal("5.00"), *[None] * 8)}
+
+
+def test_online_and_stores_apart(spark):
+    sales = builders.lines(spark, [{"storekey": 1}, {"storekey": 1, "quantity": -1}, {"storekey": 2, "quantity": 3}])
+    shops = builders.stores(spark, [{"storekey": 1}, {"storekey": 2, "countryname": "Online"}])
+    rows = S.online_vs_store_sales(sales, shops).collect()
+    assert sorted((r.line_count, r.units, r.revenue, r.profit) for r in rows) == [
+        (1, 3, Decimal("30.00"), Decimal("15.00")), (2, 0, Decimal("0.00"), Decimal("0.00"))]

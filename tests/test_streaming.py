@@ -68,7 +68,7 @@ def test_running_category_profitability_equals_batch_after_restart(spark, small_
         query = J.start_running_report(J.running_category_profitability(stream, t.products), table, ck)
         query.awaitTermination()
     expected = category_profitability(t.order_lines, t.products)
-    assert_same_rows(rows_of(spark.read.parquet(table).select(*expected.columns)), rows_of(expected),
+    assert_same_rows(rows_of(J.read_running_report(spark, table).select(*expected.columns)), rows_of(expected),
                      "streamed category profitability")
 
 
@@ -83,7 +83,7 @@ def test_running_store_and_month_totals_equal_batch(spark, small_folder, tmp_pat
         table, ck = str(tmp_path / f"{name}_table"), str(tmp_path / f"{name}_ck")
         J.start_running_report(build(stream), table, ck).awaitTermination()
         expected = build(t.order_lines)
-        assert_same_rows(rows_of(spark.read.parquet(table).select(*expected.columns)), rows_of(expected), name)
+        assert_same_rows(rows_of(J.read_running_report(spark, table).select(*expected.columns)), rows_of(expected), name)
 
 
 def test_streamed_customer_counts_ignore_repeated_records(spark, small_folder, tmp_path):
@@ -96,5 +96,5 @@ def test_streamed_customer_counts_ignore_repeated_records(spark, small_folder, t
         stream = J.read_file_stream(spark, f"{inbox}/batch=*", CUSTOMERS, base_path=inbox)
         J.start_running_report(J.running_customers_by_country(stream), table, ck).awaitTermination()
     expected = customers_by_country(t.customers)
-    assert_same_rows(rows_of(spark.read.parquet(table).select(*expected.columns)), rows_of(expected),
+    assert_same_rows(rows_of(J.read_running_report(spark, table).select(*expected.columns)), rows_of(expected),
                      "streamed customer counts")
