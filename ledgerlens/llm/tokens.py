@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
-
 SPACE = "\\t-\\r \\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WORD_END = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
+#: Latin letters; a run of them, with the space before it, goes through the merge step as one word.
+LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0132-\u0148\u014a-\u017e"
+WORD = re.compile(f" ?[{LETTERS}]+")
+#: A word with a line break before it or marks after it, which are words of their own.
+MARKED = re.compile(f"(\n?)( ?[{LETTERS}]+)([!-&(-/:-@\\[-`{{-~]*)")
 #: Pieces remembered by one worker (about 150 MB), and as many again that were in use before those.
 REMEMBERED = 700_000
 #: White space to some tokenizers only; texts with it are encoded whole.
@@ -27,69 +31,44 @@ SECTION = 1 << 20
 _loaded: dict[str, TextEncoder] = {}
 
 
-class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, without special tokens."""
+class TextEncoder(dict):
+    """Ids of pieces of text as little-endian unsigned 32-bit numbers, computed when first asked for."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, processors
+        from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        # Only the offsets depend on it, as no special tokens are added.
-        self.tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
-        self.ids: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
         self.before: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces together and cut the ids where each piece ends."""
-        for at in range(0, len(pieces), 250):
-            some = pieces[at:at + 250]
-            encoded = self.tokenizer.encode("".join(some), add_special_tokens=False)
-            ids = np.array(encoded.ids, dtype="<u4")
-            ends = np.fromiter((end for _, end in encoded.offsets), np.int64, len(ids))
-            borders = np.searchsorted(ends, np.cumsum([len(p) for p in some]), side="right")
-            data, last = ids.tobytes(), 0
-            for piece, border in zip(some, (4 * borders).tolist()):
-                self.ids[piece] = data[last:border]
-                last = border
-
-    def _add(self, new: set[str]) -> None:
-        """Remember the ids of ``new`` pieces."""
-        if len(self.ids) + len(new) > REMEMBERED:
-            self.before, self.ids = self.ids, {}
-        ids, before, marked, joined = self.ids, self.before, [], set()
-        for piece in new:
-            if piece in before:
-                ids[piece] = before[piece]
-            elif DISPUTED in piece:
-                self._encode_alone(piece)
-            elif piece[-1] in ",." and piece[-2:-1].lower().isalpha():
-                marked.append(piece)  # a mark after a letter is a token of its own at the end of a word
-                if (stem := piece[:-1]) not in ids:
-                    joined.add(stem)
+        letters = [chr(c) for c in range(0x180) if WORD.fullmatch(chr(c))]
+        self.spelling = {ord(c): self._spell(c) for c in letters}
+        self.spelling[ord(" ")] = self._spell(" a").removesuffix(self._spell("a"))
+
+    def _spell(self, word: str) -> str:
+        """A word in the symbols that the merge step works on."""
+        if self.tokenizer.normalizer:
+            word = self.tokenizer.normalizer.normalize_str(word)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word))
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.before.get(piece)
+        if ids is None:
+            if WORD.fullmatch(piece):
+                ids = array("I", [token.id for token in self.merge(piece.translate(self.spelling))]).tobytes()
+            elif marked := MARKED.fullmatch(piece):
+                ids = b"".join([self[part] for part in marked.groups() if part])
             else:
-                joined.add(piece)
-        # A piece without white space in front may only begin a joined text.
-        self._learn([p for p in joined if p[0] in " \n" and not p.isspace()])
-        for piece in joined.union(",.").difference(ids):
-            self._encode_alone(piece)
-        for piece in marked:
-            ids[piece] = ids[piece[:-1]] + ids[piece[-1]]
-
-    def _encode_alone(self, piece: str) -> None:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self.ids[piece] = np.array(ids, dtype="<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        known = self.ids.get
-        split = [[text] if DISPUTED in text else PIECE.findall(text) for text in texts]
-        found = [list(map(known, pieces)) for pieces in split]
-        new = {piece for pieces, ids in zip(split, found) if None in ids for piece, own in zip(pieces, ids) if own is None}
-        if new:
-            self._add(new)
-            added = self.ids
-            found = [[added[p] if own is None else own for p, own in zip(pieces, ids)] if None in ids else ids
-                     for pieces, ids in zip(split, found)]
-        return [b"".join(ids) for ids in found]
+                ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(self) >= REMEMBERED:
+            self.before = dict(self)
+            self.clear()
+        self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, without special tokens."""
+        return b"".join(map(self.__getitem__, [text] if DISPUTED in text else PIECE.findall(text)))
 
 
 def encoder(path: str) -> TextEncoder:
@@ -118,20 +97,11 @@ def sections(text: str) -> Iterator[str]:
 
 
 def encode_texts(path: str, texts: list[str | None]) -> Iterator[bytes]:
-    """The ids of each text (null: none), some texts at a time."""
+    """The ids of each text (null: none)."""
     encode = encoder(path).encode
-    some: list[str] = []
-    size = 0
     for text in texts:
         text = text or ""
         if len(text) > SECTION and DISPUTED not in text:
-            yield from encode(some)
-            some, size = [], 0
-            yield b"".join(encode([part])[0] for part in sections(text))
-            continue
-        some.append(text)
-        size += len(text)
-        if size > SECTION:
-            yield from encode(some)
-            some, size = [], 0
-    yield from encode(some)
+            yield b"".join(map(encode, sections(text)))
+        else:
+            yield encode(text)

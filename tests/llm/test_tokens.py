@@ -14,7 +14,7 @@ from ledgerlens.llm.packing import pack, plan_slots
 from ledgerlens.llm.token_store import read_tokens, write_tokens
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-ODD = st.text(st.sampled_from("abAB Σσ \n\t .,!'s12é́ßİ\x1c\x85\xa0<|>語🙂\r"), max_size=60)
+ODD = st.text(st.sampled_from("abAB#& Σσ \n\t .,!'s12é́ßİ\x1c\x85\xa0<|>語🙂\r"), max_size=60)
 
 
 def plain_ids(path: str, text: str | None) -> list[int]:
@@ -51,7 +51,7 @@ def test_forgetting_pieces_changes_nothing(monkeypatch, tokenizers_folder):
     texts = [f"word{k} and, again word{k - 1}." for k in range(60)]
     monkeypatch.setattr(tokens, "REMEMBERED", 10)
     coder = tokens.TextEncoder(path)
-    assert [coder.encode([t])[0] for t in texts] == [np.array(plain_ids(path, t), "<u4").tobytes() for t in texts]
+    assert [coder.encode(t) for t in texts] == [np.array(plain_ids(path, t), "<u4").tobytes() for t in texts]
 
 
 @settings(max_examples=40, deadline=None)
