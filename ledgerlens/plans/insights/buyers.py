@@ -14,8 +14,8 @@ from ledgerlens.session import shared_folder
 from ledgerlens.sources.tables import StarSchema
 
 YEAR = dt.timedelta(days=365)
-#: Each means the same a year later, when there is a year more of history.
-FEATURES = ["pace", "recent_days", "since_last", "ended"]
+#: None depends much on how far back the lines go, so that they mean the same a year later.
+FEATURES = ["pace", "order_days", "recent_days", "since_last", "ended"]
 
 
 def _known_at(summary: DataFrame, name: str, day: dt.date) -> DataFrame:
@@ -23,6 +23,7 @@ def _known_at(summary: DataFrame, name: str, day: dt.date) -> DataFrame:
     known = summary.where(f"{name}.order_days > 0").select(
         "customerkey", "reordered_then", "reordered",
         F.log1p(F.col(f"{name}.order_days") * 365 / (F.datediff(F.lit(day), f"{name}.first") + 365)).alias("pace"),
+        F.log1p(f"{name}.order_days").alias("order_days"),
         F.log1p(f"{name}.recent_days").alias("recent_days"),
         F.log1p(F.datediff(F.lit(day), f"{name}.last")).alias("since_last"),
         F.coalesce((F.col("enddt") <= F.lit(day)).cast("double"), F.lit(0.0)).alias("ended"))
