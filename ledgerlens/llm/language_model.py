@@ -33,11 +33,11 @@ CLASSES = OWN + ENDINGS
 #: Words whose counts each task holds; the counts of the others are joined.
 FREQUENT = 300_000
 #: Words before a place that the model looks at, and numbers in a vector.
-CONTEXT, WIDTH = 3, 16
+CONTEXT, WIDTH = 3, 15
 #: Places that the start is fitted to, on average.
 SAMPLE = 500_000
-#: Places in a step of training, and wrong words drawn for them.
-BATCH, NOISE = 512, 64
+#: Places in a step of training, and wrong words drawn for them; places that are scored at once.
+BATCH, NOISE, SCORED = 1024, 64, 512
 #: Different words that a task counts before it passes them on.
 COUNTED = 500_000
 #: The word that stands for the end of a text; no text contains it.
@@ -117,8 +117,16 @@ class Lexicon(NamedTuple):
 
 def lexicon(counts: DataFrame, frequent: int = FREQUENT) -> Lexicon:
     """The lexicon of a stored result of ``word_counts``, with the counts of at most ``frequent`` words."""
-    top = counts.orderBy(F.when(F.col("word") == F.lit(END), 0).otherwise(1), F.desc("n"), "word").limit(frequent).toArrow()
-    words, many = top.column("word").to_pylist(), top.column("n").to_numpy()
+    height = F.floor(F.log2("n") * 64)  # takes some thousand values at most
+    least, held = 1 << 32, 0
+    for row in counts.groupBy(height.alias("height")).count().orderBy(F.desc("height")).collect():
+        held += row["count"]
+        if held > frequent:
+            break
+        least = row.height
+    top = counts.where((height >= least) | (F.col("word") == F.lit(END))).collect()
+    top.sort(key=lambda row: (row.word != END, -row.n, row.word))
+    words, many = [bytes(row.word) for row in top], np.array([row.n for row in top], np.int64)
     sizes, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     ending = (F.crc32(F.expr("substring(word, -2, 2)")) % ENDINGS).cast("int")
     for row in counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
@@ -191,14 +199,17 @@ class Model:
     def log_probabilities(self, places: np.ndarray) -> np.ndarray:
         """Natural logarithms of the probability of each place's class among all classes."""
         found, output = np.empty(len(places)), self.values[-CLASSES:].T.copy()
-        columns, buffer, ones = np.ascontiguousarray(places.T), np.empty((BATCH, CLASSES), np.float32), np.ones(CLASSES, np.float32)
-        for at in range(0, len(places), BATCH):
-            *before, target = columns[:, at:at + BATCH]
-            scores = np.matmul(self.contexts(before), output, out=buffer[:len(target)])
-            scores -= scores.max(axis=1)[:, None]
+        columns, buffer, ones = np.ascontiguousarray(places.T), np.empty((SCORED, CLASSES), np.float32), np.ones(CLASSES, np.float32)
+        longest = np.linalg.norm(output, axis=0).max()
+        for at in range(0, len(places), SCORED):
+            *before, target = columns[:, at:at + SCORED]
+            contexts = self.contexts(before)
+            scores = np.matmul(contexts, output, out=buffer[:len(target)])
+            if np.einsum("ij,ij->i", contexts, contexts).max() * longest**2 > 80**2:  # their exponentials could be too large
+                scores -= scores.max(axis=1)[:, None]
             own = scores[np.arange(len(target)), target]
             np.exp(scores, out=scores)
-            found[at:at + BATCH] = own - np.log(scores @ ones)
+            found[at:at + SCORED] = own - np.log(scores @ ones)
         return found
 
 
@@ -226,7 +237,7 @@ def _numbered(batches: Iterator[pa.RecordBatch], known: Lexicon) -> Iterator[tup
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             parts, rare = [], Counter()
             for words in split_words(text.as_py()):
-                parts.append(np.array([numbers[w] for w in words], np.int32))
+                parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
                 rare.update([words[k] for k in np.flatnonzero(parts[-1] >= known.shared).tolist()])
             texts.append(Text(doc_id, np.concatenate(parts), rare))
             size += len(texts[-1].numbers)
@@ -239,7 +250,7 @@ def _numbered(batches: Iterator[pa.RecordBatch], known: Lexicon) -> Iterator[tup
 
 def sampled_places(docs: DataFrame, known: Lexicon) -> np.ndarray:
     """About ``SAMPLE`` places from all over the texts of ``docs``, or all of them if there are fewer."""
-    share = SAMPLE / max(known.tokens, SAMPLE)
+    share = (SAMPLE / max(known.tokens, SAMPLE)) ** 0.5  # of the texts, and of the places in each
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(TaskContext.get().partitionId())
@@ -247,7 +258,8 @@ def sampled_places(docs: DataFrame, known: Lexicon) -> np.ndarray:
             chosen = places[rng.random(len(places)) < share]
             yield pa.RecordBatch.from_arrays([pa.array([chosen.astype(np.int16).tobytes()], pa.binary())], ["places"])
 
-    found = b"".join(row.places for row in _bytes_of(docs).mapInArrow(work, "places binary").collect())
+    some = _bytes_of(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    found = b"".join(row.places for row in some.mapInArrow(work, "places binary").collect())
     return np.frombuffer(found, np.int16).reshape(-1, CONTEXT + 1).astype(np.int64)
 
 
