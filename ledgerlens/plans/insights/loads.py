@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ledgerlens.functions import money
 from ledgerlens.functions.cohorts import cohort_bucket, cohort_year
@@ -30,7 +31,9 @@ def customer_master(customers: DataFrame) -> DataFrame:
     rows = customers.withColumns({"statefull": name, "folded": F.lower(name)})
     spellings = rows.where("statefull IS NOT NULL").groupBy("country", "folded", "statefull").agg(F.countDistinct("customerkey").alias("n"))
     spellings = spellings.groupBy("country", "folded").agg(F.min(F.struct(-F.col("n"), "statefull"))["statefull"].alias("spelling"))
-    rows = rows.join(broadcast_if_small(spellings), ["country", "folded"], "left").select(
+    spellings = spellings.select(F.col("country").alias("of_country"), F.col("folded").alias("of_name"), "spelling")
+    same = F.col("country").eqNullSafe(F.col("of_country")) & (F.col("folded") == F.col("of_name"))  # no country is one too
+    rows = rows.join(broadcast_if_small(spellings), same, "left").select(
         *(F.col("spelling").alias("statefull") if c == "statefull" else c for c in CUSTOMERS.names))
     columns = [c for c in CUSTOMERS.names if c != "customerkey"]
     merged = rows.groupBy("customerkey").agg(
@@ -44,23 +47,27 @@ def customer_master(customers: DataFrame) -> DataFrame:
 
 
 def load_sales(t: StarSchema, output: str) -> DataFrame:
-    """Write the distinct order lines, priced, below ``output`` and reconcile them with the lines read, per order year.
+    """Write the distinct order lines below ``output`` and reconcile them with the lines read, per order year.
 
-    ``accepted=true`` holds the loaded lines and ``accepted=false`` those set aside, with the reason; ``copies`` says how
-    often a line was read.  Both are written in one pass, and a rerun replaces them.
+    ``loaded`` holds the priced lines and ``rejected`` those set aside, with the reason; ``copies`` says how often a line was
+    read.  A rerun replaces both tables.
     """
     lines = t.order_lines.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
     stores = t.stores.select("storekey", F.lit(True).alias("has_store"))
     flagged = with_reference_flags(lines, t.products, t.customers, t.calendar_days).join(broadcast_if_small(stores), "storekey", "left")
     reason = F.coalesce(quarantine_reason(), F.when(F.col("has_store").isNull(), "unknown_store"))
-    checked = line_financials(flagged.withColumn("reason", reason)).withColumn("accepted", F.col("reason").isNull())
-    checked = checked.select(*LINE_COLUMNS, "copies", "revenue", "profit", "reason", "accepted")
-    checked.write.mode("overwrite").partitionBy("accepted").parquet(output)
-    loaded = F.col("accepted")
-    return t.spark.read.schema(checked.schema).parquet(output).groupBy(F.year("orderdate").alias("year")).agg(
+    checked = line_financials(flagged.withColumn("reason", reason)).select(*LINE_COLUMNS, "copies", "revenue", "profit", "reason")
+    checked = checked.persist(StorageLevel.DISK_ONLY)  # both tables come from one pass over the lines
+    tables = {"loaded": checked.where("reason IS NULL").drop("reason"), "rejected": checked.where("reason IS NOT NULL").drop("revenue", "profit")}
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{output}/{name}")
+    checked.unpersist()
+    loaded, rejected = (t.spark.read.schema(table.schema).parquet(f"{output}/{name}") for name, table in tables.items())
+    every = loaded.withColumn("loaded", F.lit(True)).unionByName(rejected.drop("reason").withColumn("loaded", F.lit(False)), allowMissingColumns=True)
+    return every.groupBy(F.year("orderdate").alias("year")).agg(
         F.sum("copies").alias("rows_read"), F.sum(F.col("copies") - 1).alias("repeats_dropped"),
-        F.count_if(~loaded).alias("rows_rejected"), F.count_if(loaded).alias("rows_loaded"),
-        money.total(F.when(loaded, F.col("revenue"))).alias("revenue"), money.total(F.when(loaded, F.col("profit"))).alias("profit"))
+        F.count_if(~F.col("loaded")).alias("rows_rejected"), F.count_if("loaded").alias("rows_loaded"),
+        money.total(F.col("revenue")).alias("revenue"), money.total(F.col("profit")).alias("profit"))
 
 
 def extended_basis_restatement(t: StarSchema, output: str) -> DataFrame:

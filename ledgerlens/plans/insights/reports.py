@@ -29,7 +29,7 @@ def discount_profitability(order_lines: DataFrame, products: DataFrame) -> DataF
     listed, paid = money.exact("unitprice"), money.exact("netprice")
     off = listed - paid
     percent = F.signum(off * F.signum(listed)).cast("int") * F.expr(
-        "CASE WHEN unitprice <> 0 THEN (200 * abs(CAST(unitprice AS DECIMAL(18,6)) - CAST(netprice AS DECIMAL(18,6))) "
+        "CASE WHEN CAST(unitprice AS DECIMAL(18,6)) <> 0 THEN (200 * abs(CAST(unitprice AS DECIMAL(18,6)) - CAST(netprice AS DECIMAL(18,6))) "
         "+ abs(CAST(unitprice AS DECIMAL(18,6)))) div (2 * abs(CAST(unitprice AS DECIMAL(18,6)))) END").cast("int")
     lines = line_financials(order_lines.select("productkey", "quantity", "unitprice", "netprice", "unitcost")).withColumns({
         "discount_percent": percent, "given": money.cents(listed * F.col("quantity") - paid * F.col("quantity"))})

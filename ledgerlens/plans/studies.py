@@ -29,7 +29,7 @@ from ledgerlens.plans.customers import reports as customer_reports
 from ledgerlens.plans.profitability import reports as profit_reports
 from ledgerlens.plans.stores import reports as store_reports
 from ledgerlens.session import new_output_folder
-from ledgerlens.sources.csv_reports import read_report_csv, write_report_csv
+from ledgerlens.sources.csv_reports import read_report_csv, read_table_csv, write_report_csv, write_table_csv
 from ledgerlens.sources.tables import StarSchema
 
 
@@ -154,8 +154,8 @@ def run_store_performance_study(spark: SparkSession, folder: str, output: str |
 
 def products_csv_round_trip(spark: SparkSession, products: DataFrame, path: str) -> DataFrame:
     """Export a text-heavy table as CSV and read it back with its own schema."""
-    write_report_csv(products, path)
-    return read_report_csv(spark, path, products.schema)
+    write_table_csv(products, path)
+    return read_table_csv(spark, path, products.schema)
 
 
 def run_products_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import builders
+import pytest
 from helpers import assert_same_rows, rows_of
 from ledgerlens.plans import studies
-from ledgerlens.sources.csv_reports import read_report_csv, write_report_csv
+from ledgerlens.sources.csv_reports import read_report_csv, write_report_csv, write_table_csv
 from ledgerlens.sources.tables import StarSchema
 
 # Made-up product texts chosen to break naive CSV handling.
@@ -18,25 +19,36 @@ AWKWARD_NAMES = [
     "Café Ünïcödé 東京",          # non-ASCII
     "",                         # empty text
     "back\\slash",
+    '"', ",", "\n", "a\r\nb", "tab\t", "\x00null",
 ]
 
 
-def test_round_trip_keeps_text_and_nulls(spark, tmp_path):
+def _awkward_table(spark):
     records = [{"productkey": i, "productname": name, "color": None if i % 2 else "red",
-                "weight": None if i % 3 else 1.25}
+                "weight": None if i % 3 else 1.25 / (i + 3), "brand": name}
                for i, name in enumerate(AWKWARD_NAMES)]
-    table = builders.products(spark, records)
-    path = str(tmp_path / "products_csv")
+    return builders.products(spark, records)
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_table_round_trip_keeps_text_and_nulls(spark, tmp_path, parts):
+    table = _awkward_table(spark).repartition(parts)
+    back = studies.products_csv_round_trip(spark, table, str(tmp_path / "t"))
+    assert {r.productkey: r for r in back.collect()} == {r.productkey: r for r in table.collect()}
+
+
+def test_table_csv_quotes_all_but_null(spark, tmp_path):
+    write_table_csv(spark.createDataFrame([(1, "", None)], "a int, b string, c string").coalesce(1), str(tmp_path / "t"))
+    assert [f.read_text() for f in (tmp_path / "t").glob("part*")] == ['"a","b","c"\n"1","",\n']
+
+
+def test_report_csv_writes_empty_text_like_null(spark, tmp_path):
+    table, path = _awkward_table(spark), str(tmp_path / "products_csv")
     write_report_csv(table, path)
-    back = read_report_csv(spark, path, table.schema)
-    got = {r.productkey: r for r in back.collect()}
+    got = {r.productkey: r for r in read_report_csv(spark, path, table.schema).collect()}
     for r in table.collect():
-        expected = r.asDict()
-        actual = got[r.productkey].asDict()
-        if expected["productname"] == "":
-            # An empty text field is indistinguishable from null in the export format.
-            expected["productname"] = None
-        assert actual == expected
+        expected = {k: None if v == "" else v for k, v in r.asDict().items()}
+        assert got[r.productkey].asDict() == expected
 
 
 def test_rerun_overwrites(spark, tmp_path):

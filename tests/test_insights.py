@@ -44,6 +44,19 @@ def test_customer_master_merges_and_names_conflicts(spark):
     assert (found[2].record_count, found[2].conflicts, found[3].statefull) == (2, [], "texas")
 
 
+def test_customer_master_keeps_regions_without_a_country(spark):
+    rows = loads.customer_master(builders.customers(spark, [
+        {"customerkey": 1, "statefull": "Texas", "country": None}, {"customerkey": 2, "statefull": "texas ", "country": None},
+        {"customerkey": 3, "statefull": "texas ", "country": None}, {"customerkey": 4, "statefull": None, "country": None}])).collect()
+    assert {r.customerkey: r.statefull for r in rows} == {1: "texas", 2: "texas", 3: "texas", 4: None}
+
+
+def test_discount_of_prices_too_small_to_count(spark):
+    sales = builders.lines(spark, [{"unitprice": 1e-7, "netprice": 1.0}, {"unitprice": 0.0}, {"unitprice": 8.0, "netprice": 6.0}])
+    rows = R.discount_profitability(sales, builders.products(spark, [{"productkey": 1}])).collect()
+    assert {(r.discount_percent, r.line_count) for r in rows} == {(None, 2), (25, 1)}
+
+
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 def test_sales_mart_reconciles(spark, data_root, tmp_path, name):
     folder, output = f"{data_root}/{name}", str(tmp_path / "mart")
@@ -53,7 +66,9 @@ def test_sales_mart_reconciles(spark, data_root, tmp_path, name):
     lines = StarSchema(spark, folder).order_lines
     assert sum(r.rows_read for r in rows) == lines.count()
     assert sum(r.rows_rejected + r.rows_loaded for r in rows) == lines.distinct().count()
-    assert spark.read.parquet(output).where("accepted = (reason IS NOT NULL)").count() == 0
+    loaded, rejected = spark.read.parquet(f"{output}/loaded"), spark.read.parquet(f"{output}/rejected")
+    assert (loaded.count(), rejected.count()) == (sum(r.rows_loaded for r in rows), sum(r.rows_rejected for r in rows))
+    assert "reason" not in loaded.columns and rejected.where("reason IS NULL").count() == 0
 
 
 def test_restatement_ranks_each_dimension(spark, data_root, tmp_path):
