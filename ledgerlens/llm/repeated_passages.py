@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.inputs import read, text_steps, texts_of
 from ledgerlens.llm.ranges import Sequence, anchored_runs, words
-from ledgerlens.llm.repeats import RUN_SCHEMA, run_rows, settle
+from ledgerlens.llm.repeats import RUN_SCHEMA, marks, own_runs, run_rows, settle
 from ledgerlens.llm.steps import discard, store
 
 
@@ -29,9 +29,10 @@ def seeds(docs: DataFrame, length: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, content, borders in text_steps(batch.column(0), batch.column(1)):
+                marked = marks(content, borders)
                 symbols, borders = words(content, borders)
                 sequence = Sequence(symbols)
-                yield run_rows(sequence, anchored_runs(sequence, borders, length // 2, length), ids, borders, length)
+                yield run_rows(sequence, anchored_runs(sequence, borders, length // 2, length), ids, borders, length, marked)
 
     return docs.mapInArrow(work, RUN_SCHEMA)
 
@@ -53,7 +54,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     "earlier" means a smaller doc_id; the first document keeps its passage.  Returns doc_id, text (the words kept,
     joined by one space), n_words and n_removed.  Null and empty texts have no words, a
     text under ``length`` words stays whole, rows without a doc_id and other columns are left out, and rows with an
-    equal doc_id count as one document.
+    equal doc_id take nothing from each other, whether their texts are equal or not.
     """
     docs = texts_of(docs)
     found = repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
@@ -62,10 +63,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         for batch in batches:
             texts, total, removed = [], [], []
             for text, runs in zip(batch.column(1).to_pylist(), batch.column(2)):
-                every = (text or "").encode().split()
+                content = (text or "").encode()
+                every = content.split()
                 total.append(len(every))
                 if runs.is_valid:
-                    first, many = (runs.values.field(k).to_numpy() for k in (0, 1))
+                    first, many = own_runs(content, runs.values)
                     change = np.zeros(len(every) + 1, np.int64)
                     np.add.at(change, first, 1)
                     np.add.at(change, first + many + length - 1, -1)

@@ -11,6 +11,7 @@ Groups that are equal through the last digit are exactly the repeated windows.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.inputs import read, text_steps, texts_of
 from ledgerlens.llm.ranges import BYTES, Sequence, anchored_runs, mix, single_bytes
-from ledgerlens.llm.repeats import RUN_SCHEMA, run_rows, settle, steps_with_lists
+from ledgerlens.llm.repeats import RUN_SCHEMA, marks, own_runs, run_rows, settle, steps_with_lists
 from ledgerlens.llm.steps import discard, store
 
 #: Length of the first digit, in parts of the window's length.  Shorter digits are fewer, longer ones tell more apart.
 DIGIT = 0.4
+#: Stands for the document of a row that only tells other batches of a digit.
+NOBODY = -(1 << 63)
 
 
 def _starts(keys: np.ndarray) -> np.ndarray:
@@ -65,8 +68,7 @@ def first_digits(docs: DataFrame, length: int) -> DataFrame:
             tell = shared & _starts(digit)
             digit, doc = np.append(digit, digit[tell]), np.append(doc, doc[tell])
             shared = np.append(shared, np.zeros(tell.sum(), bool))
-            # The row that tells others has no document of its own.
-            doc[len(doc) - tell.sum():] = -1 - doc[len(doc) - tell.sum():]
+            doc[len(doc) - tell.sum():] = NOBODY
             for part in np.array_split(np.arange(len(digit)), len(digit) // 1_000_000 + 1):
                 yield pa.RecordBatch.from_arrays([pa.array(c[part]) for c in (digit, doc, shared)], ["digit", "doc_id", "shared"])
 
@@ -87,7 +89,7 @@ def sort_first_digits(digits: DataFrame) -> DataFrame:
         new = _starts(open_digit)
         group = np.cumsum(new) - 1
         many = np.bincount(group)[group] > 1 if len(group) else new
-        keep = many & (open_doc >= 0)
+        keep = many & (open_doc != NOBODY)
         digit, doc = np.append(digit[shared], open_digit[keep]), np.append(doc[shared], open_doc[keep])
         for part in np.array_split(np.arange(len(digit)), len(digit) // 1_000_000 + 1):
             yield pa.RecordBatch.from_arrays([pa.array(digit[part]), pa.array(doc[part])], ["digit", "doc_id"])
@@ -108,7 +110,7 @@ def runs_with_digits(docs: DataFrame, length: int) -> DataFrame:
                 text = np.searchsorted(borders, runs.first, side="right") - 1
                 listed = digits.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) ^ np.repeat(salt, sizes)
                 keep = np.isin(runs.seed ^ salt[text], listed)
-                yield run_rows(sequence, type(runs)(*(c[keep] for c in runs)), ids, borders, length)
+                yield run_rows(sequence, type(runs)(*(c[keep] for c in runs)), ids, borders, length, marks(content, borders))
 
     return docs.mapInArrow(work, RUN_SCHEMA)
 
@@ -127,10 +129,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, whole_characters:
 
     Texts count as UTF-8.  Repeats are judged on the texts as they came in, never cross
     documents, and stay in the document with the smallest doc_id.  Returns doc_id, kept (binary, what is left), n_bytes,
-    n_removed and n_spans (removed stretches).  A stretch can begin or end within a character; with
+    n_removed, n_spans (removed stretches) and text_crc32 (of the text as it came in).  A stretch can begin or end within a character; with
     ``whole_characters`` the rest of such a character goes too.  Null and empty texts have no bytes, a text
     under ``length`` bytes stays whole, rows without a doc_id and other columns are left out, and rows with an equal
-    doc_id count as one document.  doc_id is zero or more.
+    doc_id take nothing from each other, whether their texts are equal or not.
     """
     docs = texts_of(docs)
     found = repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
@@ -140,9 +142,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, whole_characters:
             rows = []
             for text, runs in zip(batch.column(1), batch.column(2)):
                 content = (text.as_py() or "").encode()
-                total, spans = len(content), 0
+                total, spans, check = len(content), 0, zlib.crc32(content)
                 if runs.is_valid:
-                    first, many = (runs.values.field(k).to_numpy() for k in (0, 1))
+                    first, many = own_runs(content, runs.values)
                     change = np.zeros(total + 1, np.int32)
                     np.add.at(change, first, 1)
                     np.add.at(change, first + many + length - 1, -1)
@@ -151,14 +153,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, whole_characters:
                     content = np.frombuffer(content, np.uint8)[~removed].tobytes()
                     if whole_characters:
                         content = content.decode(errors="ignore").encode()
-                rows.append((content, total, total - len(content), spans))
-            kept, total, removed, spans = zip(*rows) if rows else [()] * 4
+                rows.append((content, total, total - len(content), spans, check))
+            kept, *numbers = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in (total, removed, spans))],
-                ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+                [batch.column(0).cast(pa.int64()), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in numbers)],
+                ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "text_crc32"])
 
     return docs.join(found, "doc_id", "left").mapInArrow(
-        work, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+        work, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, text_crc32 long")
 
 
 def run_remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ documents are formed: each key only meets the least document that has it.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,12 +25,28 @@ Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 RUN_SCHEMA = "seed long, reach long, doc_id long, first long, windows long"
 
+#: Bits of a place that count within a text.  Those above tell texts with an equal doc_id apart.
+WITHIN = 40
 
-def run_rows(sequence: Sequence, runs: Runs, ids: np.ndarray, borders: np.ndarray, length: int) -> pa.RecordBatch:
-    """A row per run: seed, reach (fingerprint of all its windows cover), doc_id, first window in the text, how many."""
+
+def marks(content: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """What the places of each text are marked with."""
+    data = memoryview(np.ascontiguousarray(content))
+    return np.array([zlib.crc32(data[a:b]) >> 9 for a, b in zip(borders[:-1].tolist(), borders[1:].tolist())], np.int64) << WITHIN
+
+
+def own_runs(text: bytes, runs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """First windows and sizes of the ``runs`` that belong to this text of its doc_id."""
+    first, many = (runs.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+    own = first >> WITHIN == zlib.crc32(text) >> 9
+    return first[own] & ((1 << WITHIN) - 1), many[own]
+
+
+def run_rows(sequence: Sequence, runs: Runs, ids: np.ndarray, borders: np.ndarray, length: int, marked: np.ndarray) -> pa.RecordBatch:
+    """A row per run: seed, reach (fingerprint of all its windows cover), doc_id, first window in the text (marked), how many."""
     text = np.searchsorted(borders, runs.first, side="right") - 1
     reach = sequence.between(runs.first, runs.first + runs.windows + length - 1)
-    columns = (runs.seed.view(np.int64), reach.view(np.int64), ids[text], runs.first - borders[text], runs.windows)
+    columns = (runs.seed.view(np.int64), reach.view(np.int64), ids[text], runs.first - borders[text] + marked[text], runs.windows)
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seed", "reach", "doc_id", "first", "windows"])
 
 
@@ -56,11 +73,14 @@ def _windows(docs: DataFrame, length: int, symbols_of: Symbols) -> DataFrame:
             found = []
             for ids, content, borders, sizes, runs in steps_with_lists(batch):
                 first, many = (runs.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+                marked = marks(content, borders)
                 symbols, borders = symbols_of(content, borders)
                 text = np.repeat(np.arange(len(ids)), sizes)
-                at = spread(borders[text] + first, many)
+                own = first >> WITHIN == marked[text] >> WITHIN
+                text, many = text[own], many[own]
+                at = spread(borders[text] + first[own] - marked[text], many)
                 text = np.repeat(text, many)
-                found.append((Sequence(symbols).between(at, at + length).view(np.int64), ids[text], at - borders[text]))
+                found.append((Sequence(symbols).between(at, at + length).view(np.int64), ids[text], at - borders[text] + marked[text]))
             key, doc, first = (np.concatenate(c) for c in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
             order = np.lexsort((doc, key))
             key, doc, first = key[order], doc[order], first[order]

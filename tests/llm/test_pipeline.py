@@ -5,6 +5,7 @@ from __future__ import annotations
 import corpus_pipeline
 import pytest
 from conftest import words
+from pyspark.sql import functions as F
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -42,6 +43,18 @@ def test_stages_keep_columns_and_take_odd_rows(spark, folder):
     assert words(903, 90) in cut[402].text and words(904, 70) in cut[402].text and words(502, 62)[:50] not in cut[402].text
 
 
+def test_rows_that_come_twice(spark, folder):
+    """They leave the near-copies once, and texts that share an id keep apart."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 20")
+    once = corpus_pipeline.keep_one_of_near_copies(spark, docs.union(docs), folder)
+    assert sorted(r.doc_id for r in once.collect()) == list(range(20))
+    other = docs.where("doc_id = 3").withColumn("text", F.lit(f"{words(950, 80)} {words(504, 64)}"))
+    later = docs.where("doc_id = 4").withColumn("doc_id", F.lit(1).cast("long"))
+    cut = corpus_pipeline.cut_repeated_strings(spark, docs.where("doc_id = 3").union(other).union(other).union(later), folder)
+    rest = (3, f"{words(950, 80)} ")
+    assert sorted((r.doc_id, r.text) for r in cut.collect()) == sorted([(1, words(504, 64)), (3, words(503, 63)), rest, rest])
+
+
 def test_stages_take_an_empty_table(spark, folder):
     none = spark.createDataFrame([], COLUMNS)
     for _, stage in corpus_pipeline.STAGES:

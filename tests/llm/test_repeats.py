@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from conftest import words
+from pyspark.sql import DataFrame
 from ledgerlens.llm.repeated_passages import remove_repeated_passages
 from ledgerlens.llm.repeated_strings import remove_repeated_strings
 
@@ -47,6 +51,28 @@ def test_strings(docs, texts, length):
         assert (row.n_bytes, row.n_removed) == (len(texts[row.doc_id]), len(texts[row.doc_id]) - len(kept))
 
 
+def repeated_ids(spark) -> tuple[list[tuple[int, str]], DataFrame]:
+    """Documents with negative ids, rows that come twice, and different texts under one id, some of them with a shared passage."""
+    passage = words(40, 60)
+    rows = [(-7, f"{words(41, 30)} {passage}"), (-7, f"{passage} {words(42, 30)}"), (-3, f"{words(43, 20)} {passage}"), (-3, words(44, 90)),
+            (-3, words(44, 90)), (5, f"{passage} {words(44, 90)}"), (5, f"{passage} {words(44, 90)}"), (5, words(45, 80)), (9, f"{words(45, 80)} end")]
+    return rows, spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+
+
+@pytest.mark.parametrize("method", [remove_repeated_passages, remove_repeated_strings])
+def test_repeated_and_negative_ids(spark, method):
+    """Each row loses what a smaller id has, and nothing to its own id."""
+    rows, table = repeated_ids(spark)
+    cut = (lambda text: text.split()) if method is remove_repeated_passages else (lambda text: text.encode())
+    expected = Counter()
+    for doc_id, text in rows:
+        others = {k: cut(t) for k, (o, t) in enumerate(rows) if o < doc_id} | {len(rows): cut(text)}
+        kept, _ = kept_and_spans(others, 50)[len(rows)]
+        expected[doc_id, " ".join(kept) if method is remove_repeated_passages else bytes(kept).decode()] += 1
+    column = "text" if method is remove_repeated_passages else "kept"
+    assert Counter((r.doc_id, r[column] if column == "text" else bytes(r.kept).decode()) for r in method(table).collect()) == expected
+
+
 def test_whole_characters_leave_valid_text(docs):
     for row in remove_repeated_strings(docs, whole_characters=True).collect():
         bytes(row.kept).decode()
