@@ -28,16 +28,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-copies."""
+    """The document with the smallest doc_id of each group of near-copies; a row that came twice stays once."""
     kept = near_copy_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the strings of 50 bytes that an earlier one has; those with nothing left go."""
     cut = remove_repeated_strings(docs, whole_characters=True).where("n_removed > 0")
-    cut = cut.select("doc_id", F.col("kept").cast("string").alias("rest"))
-    changed = docs.where("doc_id IS NOT NULL").join(cut, "doc_id", "left").withColumn("text", F.coalesce("rest", "text"))
+    cut = cut.select(F.col("doc_id").alias("cut_id"), "text_crc32", F.col("kept").cast("string").alias("rest")).dropDuplicates(["cut_id", "text_crc32"])
+    same = (F.col("doc_id") == F.col("cut_id")) & (F.crc32(F.coalesce("text", F.lit("")).cast("binary")) == F.col("text_crc32"))
+    changed = docs.where("doc_id IS NOT NULL").join(cut, same, "left").withColumn("text", F.coalesce("rest", "text"))
     changed = changed.withColumn("n_chars", F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest")))
     return changed.where("rest IS NULL OR trim(rest) <> ''").select(docs.columns)
 
