@@ -19,17 +19,17 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.inputs import read, text_steps, texts_of
 from ledgerlens.llm.ranges import Sequence, anchored_runs, words
-from ledgerlens.llm.repeats import RUN_SCHEMA, marks, own_runs, run_rows, settle
+from ledgerlens.llm.repeats import RUN_SCHEMA, marks, own_runs, repeated_ids, run_rows, settle
 from ledgerlens.llm.steps import discard, store
 
 
-def seeds(docs: DataFrame, length: int) -> DataFrame:
+def seeds(docs: DataFrame, length: int, needed: bool) -> DataFrame:
     """The runs of all windows of ``length`` words."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, content, borders in text_steps(batch.column(0), batch.column(1)):
-                marked = marks(content, borders)
+                marked = marks(content, borders, needed)
                 symbols, borders = words(content, borders)
                 sequence = Sequence(symbols)
                 yield run_rows(sequence, anchored_runs(sequence, borders, length // 2, length), ids, borders, length, marked)
@@ -37,14 +37,14 @@ def seeds(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(work, RUN_SCHEMA)
 
 
-def repeats(docs: DataFrame, length: int) -> DataFrame:
+def repeats(docs: DataFrame, length: int, needed: bool) -> DataFrame:
     """Runs of windows (doc_id, first, windows) whose words an earlier document holds too."""
-    found = seeds(docs, length)
+    found = seeds(docs, length, needed)
     shared = found.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     shared = store(shared.select("seed"), "shared-seeds")  # read back, so that the join can split a common seed's rows
     runs = store(found.join(shared, "seed"), "runs")
     discard(shared)
-    return settle(runs, docs, length, words)
+    return settle(runs, docs, length, words, needed)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -57,7 +57,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     equal doc_id take nothing from each other, whether their texts are equal or not.
     """
     docs = texts_of(docs)
-    found = repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    needed = repeated_ids(docs)
+    found = repeats(docs, length, needed).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 every = content.split()
                 total.append(len(every))
                 if runs.is_valid:
-                    first, many = own_runs(content, runs.values)
+                    first, many = own_runs(content, runs.values, needed)
                     change = np.zeros(len(every) + 1, np.int64)
                     np.add.at(change, first, 1)
                     np.add.at(change, first + many + length - 1, -1)

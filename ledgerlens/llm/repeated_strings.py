@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.inputs import read, text_steps, texts_of
 from ledgerlens.llm.ranges import BYTES, Sequence, anchored_runs, mix, single_bytes
-from ledgerlens.llm.repeats import RUN_SCHEMA, marks, own_runs, run_rows, settle, steps_with_lists
+from ledgerlens.llm.repeats import RUN_SCHEMA, marks, own_runs, repeated_ids, run_rows, settle, steps_with_lists
 from ledgerlens.llm.steps import discard, store
 
 #: Length of the first digit, in parts of the window's length.  Shorter digits are fewer, longer ones tell more apart.
@@ -98,7 +98,7 @@ def sort_first_digits(digits: DataFrame) -> DataFrame:
     return dealt.mapInArrow(work, "digit long, doc_id long")
 
 
-def runs_with_digits(docs: DataFrame, length: int) -> DataFrame:
+def runs_with_digits(docs: DataFrame, length: int, needed: bool) -> DataFrame:
     """The runs of ``docs`` (doc_id, text, digits) that have one of the listed digits."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,18 +110,18 @@ def runs_with_digits(docs: DataFrame, length: int) -> DataFrame:
                 text = np.searchsorted(borders, runs.first, side="right") - 1
                 listed = digits.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) ^ np.repeat(salt, sizes)
                 keep = np.isin(runs.seed ^ salt[text], listed)
-                yield run_rows(sequence, type(runs)(*(c[keep] for c in runs)), ids, borders, length, marks(content, borders))
+                yield run_rows(sequence, type(runs)(*(c[keep] for c in runs)), ids, borders, length, marks(content, borders, needed))
 
     return docs.mapInArrow(work, RUN_SCHEMA)
 
 
-def repeats(docs: DataFrame, length: int) -> DataFrame:
+def repeats(docs: DataFrame, length: int, needed: bool) -> DataFrame:
     """Runs of windows (doc_id, first, windows) whose bytes an earlier document holds too."""
     digits = store(sort_first_digits(first_digits(docs, length)), "shared-digits")
     by_doc = digits.groupBy("doc_id").agg(F.collect_list("digit").alias("digits"))
-    runs = store(runs_with_digits(docs.join(by_doc, "doc_id"), length), "runs")
+    runs = store(runs_with_digits(docs.join(by_doc, "doc_id"), length, needed), "runs")
     discard(digits)
-    return settle(runs, docs, length, single_bytes)
+    return settle(runs, docs, length, single_bytes, needed)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 50, whole_characters: bool = False) -> DataFrame:
@@ -135,7 +135,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, whole_characters:
     doc_id take nothing from each other, whether their texts are equal or not.
     """
     docs = texts_of(docs)
-    found = repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    needed = repeated_ids(docs)
+    found = repeats(docs, length, needed).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +145,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, whole_characters:
                 content = (text.as_py() or "").encode()
                 total, spans, check = len(content), 0, zlib.crc32(content)
                 if runs.is_valid:
-                    first, many = own_runs(content, runs.values)
+                    first, many = own_runs(content, runs.values, needed)
                     change = np.zeros(total + 1, np.int32)
                     np.add.at(change, first, 1)
                     np.add.at(change, first + many + length - 1, -1)

@@ -29,16 +29,23 @@ RUN_SCHEMA = "seed long, reach long, doc_id long, first long, windows long"
 WITHIN = 40
 
 
-def marks(content: np.ndarray, borders: np.ndarray) -> np.ndarray:
+def repeated_ids(docs: DataFrame) -> bool:
+    """Whether several rows have one doc_id; only then do places need marks, which compress badly."""
+    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
+def marks(content: np.ndarray, borders: np.ndarray, needed: bool) -> np.ndarray:
     """What the places of each text are marked with."""
+    if not needed:
+        return np.zeros(len(borders) - 1, np.int64)
     data = memoryview(np.ascontiguousarray(content))
     return np.array([zlib.crc32(data[a:b]) >> 9 for a, b in zip(borders[:-1].tolist(), borders[1:].tolist())], np.int64) << WITHIN
 
 
-def own_runs(text: bytes, runs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+def own_runs(text: bytes, runs: pa.StructArray, needed: bool) -> tuple[np.ndarray, np.ndarray]:
     """First windows and sizes of the ``runs`` that belong to this text of its doc_id."""
     first, many = (runs.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-    own = first >> WITHIN == zlib.crc32(text) >> 9
+    own = first >> WITHIN == (zlib.crc32(text) >> 9 if needed else 0)
     return first[own] & ((1 << WITHIN) - 1), many[own]
 
 
@@ -61,7 +68,7 @@ def steps_with_lists(batch: pa.RecordBatch) -> Iterator[tuple]:
         row += len(ids)
 
 
-def _windows(docs: DataFrame, length: int, symbols_of: Symbols) -> DataFrame:
+def _windows(docs: DataFrame, length: int, symbols_of: Symbols, needed: bool) -> DataFrame:
     """Each window of the ``runs`` of ``docs``: fingerprint, doc_id, first word, and whether it is known to be a repeat.
 
     Windows that a batch holds several times are settled here, so that later no
@@ -73,7 +80,7 @@ def _windows(docs: DataFrame, length: int, symbols_of: Symbols) -> DataFrame:
             found = []
             for ids, content, borders, sizes, runs in steps_with_lists(batch):
                 first, many = (runs.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-                marked = marks(content, borders)
+                marked = marks(content, borders, needed)
                 symbols, borders = symbols_of(content, borders)
                 text = np.repeat(np.arange(len(ids)), sizes)
                 own = first >> WITHIN == marked[text] >> WITHIN
@@ -95,11 +102,11 @@ def _windows(docs: DataFrame, length: int, symbols_of: Symbols) -> DataFrame:
     return docs.mapInArrow(work, "window long, doc_id long, first long, repeat boolean")
 
 
-def settle(found: DataFrame, docs: DataFrame, length: int, symbols_of: Symbols) -> DataFrame:
+def settle(found: DataFrame, docs: DataFrame, length: int, symbols_of: Symbols, needed: bool) -> DataFrame:
     """Runs of windows (doc_id, first, windows) that also start in a document with a smaller doc_id.
 
     ``found`` is a stored table of the runs whose seed several documents share; it is
-    deleted when it is no longer needed.
+    deleted when it is no longer needed.  ``needed``: whether places are marked (see ``repeated_ids``).
     """
     source = found.groupBy("seed", "reach").agg(F.min("doc_id").alias("source"))
     varied = source.groupBy("seed").agg(F.min("source").alias("least"), F.max("source").alias("most")).where("least < most")
@@ -109,7 +116,7 @@ def settle(found: DataFrame, docs: DataFrame, length: int, symbols_of: Symbols)
     discard(found)
 
     open_runs = runs.where("NOT whole").groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
-    windows = _windows(docs.join(open_runs, "doc_id"), length, symbols_of)
+    windows = _windows(docs.join(open_runs, "doc_id"), length, symbols_of, needed)
     least = F.min("doc_id").over(Window.partitionBy("window"))
     windows = windows.withColumn("repeat", F.col("repeat") | (F.col("doc_id") > least)).where("repeat")
     result = runs.where("whole").select("doc_id", "first", "windows").union(
