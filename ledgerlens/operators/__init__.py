@@ -6,4 +6,6 @@
 * ``rollup``     - aggregate lines to the customer grain before the join.
 * ``ranking``    - rank and top-n within groups, ties kept.
 * ``matrix``     - period matrices by conditional sums.
+* ``components`` - connected components of a table of links.
+* ``communities`` - communities of a weighted graph, by modularity.
 """
