@@ -11,17 +11,22 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.inputs import read, texts_of
 from ledgerlens.llm.tokens import encode_texts, vocabulary
 from ledgerlens.session import new_output_folder
 
-#: Largest table of rank offsets, in rows, that is sent to every executor; a larger one is joined by shuffle.
+#: Largest table of rank offsets, in rows, that is sent to every executor; a larger one is joined by shuffle, which then
+#: moves the ids only where the caller reads them.
 BROADCAST_ROWS = 1_000_000
+#: Ranks within a length stay below two to this power, about a trillion pieces.
+RANK_BITS = 40
 
 
 def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -60,6 +65,20 @@ def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
     return rows
 
 
+def planned_place(plan: list[tuple[int, int, int, int, int]]) -> Column:
+    """``sequence_id`` and ``offset`` of the piece with this ``length`` and ``rank``, found in ``plan`` by binary search."""
+    rows = np.array(sorted(plan), np.int64).reshape(-1, 5)
+    firsts = (rows[:, 0] << RANK_BITS) + rows[:, 1]
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def find(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        row = np.searchsorted(firsts, (length << RANK_BITS) + rank, side="right") - 1
+        return pd.DataFrame({"sequence_id": rows[row, 3] + rank - rows[row, 1], "offset": rows[row, 4]})
+
+    return find("length", "rank")
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """The ids of each document with the end id, cut into pieces of at most ``capacity`` ids.
 
@@ -99,7 +118,7 @@ def pack(
 ) -> DataFrame:
     """Place every document (``doc_id``, ``text``) in sequences of at most ``capacity`` tokens.
 
-    Returns a row per piece: doc_id, piece, start, length, ids (little-endian unsigned 32-bit),
+    Returns a row per piece: doc_id, piece, start, length, ids (little-endian unsigned 32-bit), their ids_crc32,
     sequence_id and offset.  A null or empty text is its end id alone; an empty table gives
     no rows; repeated rows are packed each; rows without a doc_id are left out, and other columns are ignored.  The pieces are written
     to ``output``, by default a new folder in the shared one, so that ranks stay fixed if an
@@ -116,21 +135,12 @@ def pack(
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     if counts.count() <= BROADCAST_ROWS:
         bases = F.broadcast(bases)
-    plan = spark.createDataFrame(
-        plan_slots(histogram, capacity), "length long, first_rank long, end_rank long, first_sequence long, offset long"
-    )
-    rank = F.col("base") + F.col("slot")
-    return (
-        pieces.join(bases, ["part", "length"])
-        .withColumn("rank", rank)
-        .join(F.broadcast(plan), "length")  # bounded by the capacity
-        .where("rank >= first_rank AND rank < end_rank")
-        .select("doc_id", "piece", "start", "length", "ids",
-                (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset")
-    )
+    placed = pieces.withColumn("ids_crc32", F.crc32("ids")).join(bases, ["part", "length"]).withColumn("rank", F.col("base") + F.col("slot"))
+    return placed.withColumn("place", planned_place(plan_slots(histogram, capacity))).select(
+        "doc_id", "piece", "start", "length", "ids", "ids_crc32", "place.sequence_id", "place.offset")
 
 
 def run_packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of 2048 tokens, with a checksum of its ids."""
     packed = pack(read(spark, folder, "documents"), vocabulary("byte_bpe_50k.json", tokenizers))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

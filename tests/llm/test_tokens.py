@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from ledgerlens.llm import tokens
+from ledgerlens.llm import packing, tokens
 from ledgerlens.llm.id_coder import BLOCK, ID_END, decode, encode
 from ledgerlens.llm.packing import pack, plan_slots
 from ledgerlens.llm.token_store import read_tokens, write_tokens
@@ -91,7 +92,9 @@ def test_a_damaged_block_is_found(spark, docs, tmp_path, tokenizers_folder):
         read_tokens(spark, str(tmp_path / "bad")).collect()
 
 
-def test_packing(docs, texts, no_docs, tokenizers_folder):
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
+def test_packing(docs, texts, no_docs, tokenizers_folder, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(packing, "BROADCAST_ROWS", broadcast_rows)
     path, capacity = os.path.join(tokenizers_folder, FILES[0]), 64
     rows = pack(docs, path, capacity).collect()
     pieces, sequences = {}, {}
@@ -103,6 +106,7 @@ def test_packing(docs, texts, no_docs, tokenizers_folder):
         own.sort(key=lambda r: r.piece)
         assert b"".join(bytes(r.ids) for r in own) == np.array([*plain_ids(path, texts[key]), 0], "<u4").tobytes()
         assert all(r.length == capacity for r in own[1:])
+        assert all(r.ids_crc32 == zlib.crc32(r.ids) for r in own)
     for places in sequences.values():
         end = 0
         for offset, length in sorted(places):
