@@ -9,6 +9,7 @@ scoring looks up what each pair of bytes adds to the filters, so no multiplicati
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.inputs import read, text_steps, texts_of
+from ledgerlens.llm.steps import store
 
 WIDTH, FILTERS, CHUNK = 8, 16, 256
-#: Chunks of a document that training sees; where it has fewer, they repeat.
-SEEN = 8
+#: Chunks of one text that training looks at together, and how many such groups make a step.
+GROUP, BATCH = 4, 64
+#: Training goes over all groups until it has made so many steps, but at most so many times.
+STEPS, PASSES = 800, 12
 #: Chunks whose answers are computed together.
 TOGETHER = 1_000
 
@@ -69,30 +73,35 @@ class Network:
         return 1 / (1 + np.exp(-np.bincount(text, logits) / many))
 
 
-def train(chunks: np.ndarray, labels: np.ndarray, share: float, rounds: int = 12, seed: int = 5) -> Network:
-    """Fit the network to ``chunks`` (document, chunk, byte) by gradient descent (Adam).
+def train(groups: DataFrame, share: float, seed: int = 5) -> Network:
+    """Fit the network to ``groups`` (see ``chunk_groups``) by gradient descent (Adam).
 
-    Both labels weigh the same in training; ``share``, that of label 1 among all labelled
-    documents, then shifts the last bias.
+    Both labels weigh the same in training, and so do all texts, however long; ``share``, that of label 1 among all
+    labelled documents, then shifts the last bias.  Groups come in a new order each time and stream through the
+    driver, which holds one partition of them.
     """
     rng = np.random.default_rng(seed)
     values = [rng.normal(0, 0.1, (WIDTH, 256, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.3, FILTERS), np.zeros(1)]
     values = [v.astype(np.float32) for v in values]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
-    weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
+    known = {row["label"]: row for row in groups.groupBy("label").agg(F.sum("weight").alias("texts"), F.count("*").alias("n")).collect()}
+    many = sum(row["n"] for row in known.values())
+    balance = np.array([many / (2 * known[k]["texts"]) for k in (0, 1)])
     step, places = 0, np.arange(WIDTH)
-    for _ in range(rounds):
-        order = rng.permutation(len(labels))
-        for rows in np.array_split(order, max(1, len(order) // 64)):
-            some = chunks[rows, rng.integers(0, SEEN, (4, len(rows)))].transpose(1, 0, 2).reshape(4 * len(rows), -1)
+    for turn in range(min(PASSES, -(-STEPS * BATCH // many))):
+        rows = groups.orderBy(F.xxhash64("doc_id", "number", F.lit(turn)), "doc_id", "number").select("label", "weight", "chunks").toLocalIterator()
+        while batch := list(islice(rows, BATCH)):
+            labels = np.array([row["label"] for row in batch])
+            weight = np.array([row["weight"] for row in batch]) * balance[labels]
+            some = np.frombuffer(b"".join(row["chunks"] for row in batch), np.uint8).reshape(GROUP * len(batch), -1)
             network = Network(*values[:3], float(values[3][0]))
             size = some.shape[1] - WIDTH + 1
             answers = sum(values[0][k][some[:, k:k + size]] for k in places)
             at = answers.argmax(axis=1)
             strongest = np.take_along_axis(answers, at[:, None], 1)[:, 0]
             active = np.maximum(strongest + network.bias, 0)
-            logit = network.combine(strongest).reshape(-1, 4).mean(axis=1)
-            error = np.repeat((1 / (1 + np.exp(-logit)) - labels[rows]) * weight[rows] / len(rows) / 4, 4)
+            logit = network.combine(strongest).reshape(-1, GROUP).mean(axis=1)
+            error = np.repeat((1 / (1 + np.exp(-logit)) - labels) * weight / len(batch) / GROUP, GROUP)
             back = (error[:, None] * network.weights * (active > 0)).astype(np.float32)
             slopes = [np.zeros_like(values[0]), back.sum(axis=0), error @ active, np.array([error.sum()])]
             seen = np.take_along_axis(some[:, None], at[..., None] + places, 2)  # chunk, filter, place
@@ -106,24 +115,37 @@ def train(chunks: np.ndarray, labels: np.ndarray, share: float, rounds: int = 12
     return Network(*values[:3], float(values[3][0]) + float(np.log(share / (1 - share))))
 
 
-def sampled_chunks(docs: DataFrame) -> DataFrame:
-    """``label`` and ``SEEN`` chunks from all over each text of ``docs`` (doc_id, text, label)."""
+def chunk_groups(docs: DataFrame) -> DataFrame:
+    """All chunks of each text of ``docs`` (doc_id, text, label), shuffled and put together in groups of ``GROUP``.
+
+    The last chunk of a text ends where the text does, and chunks repeat where they do not fill a group.  The ``weight`` of a group is the
+    share of the text's chunks in it, so those of a text add up to 1.
+    """
+    span = np.arange(CHUNK + WIDTH - 1)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            done = 0
             for ids, content, borders in text_steps(batch.column(0), batch.column(1)):
-                for doc_id, start, end in zip(ids, borders[:-1], borders[1:]):
+                rows = []
+                for doc_id, start, end, label in zip(ids.tolist(), borders[:-1], borders[1:], batch.column(2)[done:].to_pylist()):
                     text = np.append(content[start:end], np.zeros(CHUNK + WIDTH, np.uint8))
-                    places = np.random.default_rng(doc_id % (1 << 32)).integers(0, max(1, end - start - CHUNK), SEEN)
-                    rows.append(b"".join(text[p:p + CHUNK + WIDTH - 1].tobytes() for p in places))
-            yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(rows, pa.binary())], ["label", "chunks"])
+                    starts = np.minimum(np.arange(0, max(1, end - start), CHUNK), max(0, end - start - CHUNK))
+                    many = len(starts)
+                    starts = np.random.default_rng(doc_id % (1 << 32)).permutation(starts)
+                    starts = np.resize(starts, (-(-many // GROUP), GROUP))
+                    for number, own in enumerate(starts):
+                        share = min(GROUP, many - GROUP * number) / many
+                        rows.append((doc_id, number, label, share, text[own[:, None] + span].tobytes()))
+                done += len(ids)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return docs.select("doc_id", "text", "label").mapInArrow(work, "label int, chunks binary")
+    names, types = ["doc_id", "number", "label", "weight", "chunks"], [pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.binary()]
+    return docs.select("doc_id", "text", "label").mapInArrow(work, "doc_id long, number long, label int, weight double, chunks binary")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, train_docs: int = 4_000) -> Network | None:
-    """Train on at most ``train_docs`` labelled documents, half of each label, chosen by the hash of doc_id.
+    """Train on at most ``train_docs`` labelled documents, half of each label, chosen by the hash of doc_id; it sees their whole texts.
 
     ``labels`` has doc_id and label (0, 1 or null).  Without documents of both labels there
     is nothing to learn, and the result is None.
@@ -132,12 +154,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, train_docs: int = 4_000) ->
     counts = {row["label"]: row["n"] for row in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
     chosen = [labels.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_docs // 2) for k in (0, 1)]
     chosen = F.broadcast(chosen[0].union(chosen[1]))  # at most train_docs rows
-    rows = sampled_chunks(texts_of(docs).join(chosen, "doc_id")).collect()
-    found = np.array([row["label"] for row in rows])
-    if len(set(found.tolist())) < 2:
+    groups = store(chunk_groups(texts_of(docs).join(chosen, "doc_id")), "labelled-chunks")
+    if groups.select("label").distinct().count() < 2:
         return None
-    chunks = np.frombuffer(b"".join(row["chunks"] for row in rows), np.uint8).reshape(len(rows), SEEN, -1)
-    return train(chunks, found, counts[1] / (counts[0] + counts[1]))
+    return train(groups, counts[1] / (counts[0] + counts[1]))
 
 
 def score_quality(docs: DataFrame, network: Network | None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from conftest import words
-from ledgerlens.llm.text_quality import CHUNK, fit_quality, score_quality
+from ledgerlens.llm.text_quality import CHUNK, GROUP, WIDTH, chunk_groups, fit_quality, score_quality
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +45,19 @@ def test_nothing_to_learn_from(docs, no_docs, labelled, network):
     assert fit_quality(docs, labelled.where("label = 1")) is None
     assert {r.score for r in score_quality(docs, None).collect()} == {1.0}
     assert score_quality(no_docs, network).count() == 0
+
+
+def test_training_sees_every_byte(spark, texts):
+    docs = spark.createDataFrame([(k, t, k % 2) for k, t in texts.items()], "doc_id long, text string, label int")
+    found = {}
+    for row in chunk_groups(docs).collect():
+        assert row.label == row.doc_id % 2
+        chunks = np.frombuffer(row.chunks, np.uint8).reshape(GROUP, CHUNK + WIDTH - 1)
+        found.setdefault(row.doc_id, []).append((row.weight, {c.tobytes() for c in chunks}))
+    assert found.keys() == texts.keys()
+    for key, groups in found.items():
+        content = (texts[key] or "").encode()
+        padded = content + bytes(CHUNK + WIDTH)
+        expected = {min(k, max(0, len(content) - CHUNK)) for k in range(0, max(1, len(content)), CHUNK)}
+        assert set().union(*(chunks for _, chunks in groups)) == {padded[k:k + CHUNK + WIDTH - 1] for k in expected}
+        assert sum(weight for weight, _ in groups) == pytest.approx(1)
