@@ -24,6 +24,8 @@ WIDTH, FILTERS, CHUNK = 8, 16, 256
 GROUP, BATCH = 4, 64
 #: Training goes over all groups until it has made so many steps, but at most so many times.
 STEPS, PASSES = 800, 12
+#: Groups that come to the driver together, of about a kilobyte each.
+STREAMED = 20_000
 #: Chunks whose answers are computed together.
 TOGETHER = 1_000
 
@@ -78,7 +80,7 @@ def train(groups: DataFrame, share: float, seed: int = 5) -> Network:
 
     Both labels weigh the same in training, and so do all texts, however long; ``share``, that of label 1 among all
     labelled documents, then shifts the last bias.  Groups come in a new order each time and stream through the
-    driver, which holds one partition of them.
+    driver, ``STREAMED`` at a time.
     """
     rng = np.random.default_rng(seed)
     values = [rng.normal(0, 0.1, (WIDTH, 256, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.3, FILTERS), np.zeros(1)]
@@ -89,7 +91,8 @@ def train(groups: DataFrame, share: float, seed: int = 5) -> Network:
     balance = np.array([many / (2 * known[k]["texts"]) for k in (0, 1)])
     step, places = 0, np.arange(WIDTH)
     for turn in range(min(PASSES, -(-STEPS * BATCH // many))):
-        rows = groups.orderBy(F.xxhash64("doc_id", "number", F.lit(turn)), "doc_id", "number").select("label", "weight", "chunks").toLocalIterator()
+        order = F.xxhash64("doc_id", "number", F.lit(turn)), "doc_id", "number"
+        rows = groups.coalesce(-(-many // STREAMED)).sortWithinPartitions(*order).select("label", "weight", "chunks").toLocalIterator()
         while batch := list(islice(rows, BATCH)):
             labels = np.array([row["label"] for row in batch])
             weight = np.array([row["weight"] for row in batch]) * balance[labels]
@@ -154,7 +157,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, train_docs: int = 4_000) ->
     counts = {row["label"]: row["n"] for row in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
     chosen = [labels.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_docs // 2) for k in (0, 1)]
     chosen = F.broadcast(chosen[0].union(chosen[1]))  # at most train_docs rows
-    groups = store(chunk_groups(texts_of(docs).join(chosen, "doc_id")), "labelled-chunks")
+    groups = store(chunk_groups(texts_of(docs).join(chosen, "doc_id")).repartition("doc_id", "number"), "labelled-chunks")
     if groups.select("label").distinct().count() < 2:
         return None
     return train(groups, counts[1] / (counts[0] + counts[1]))
