@@ -12,6 +12,8 @@ from ledgerlens.sources.tables import StarSchema
 
 #: Stands for any one character of a name.
 ANY = "\0"
+#: Records at one birthday or address up to which their names are compared within one task.
+CROWD = 5_000
 
 
 def _tidy(column: str) -> Column:
@@ -19,12 +21,44 @@ def _tidy(column: str) -> Column:
 
 
 def _names(customers: DataFrame) -> DataFrame:
-    """Different names of each customer key, in each ``place`` that two records of one person can agree on."""
+    """The name of each record, in each ``place`` that two records of one person can agree on."""
     street, city = _tidy("streetaddress"), _tidy("city")
     address = F.concat(F.length(street).cast("string"), F.lit(" "), street, city)
     name = F.concat(_tidy("givenname"), F.lit(" "), _tidy("surname"))
     places = F.explode(F.array(F.concat(F.lit("born "), F.col("birthday").cast("string")), F.concat(F.lit("lives "), address)))
-    return customers.select("customerkey", name.alias("name"), places.alias("place")).where("name IS NOT NULL AND place IS NOT NULL").distinct()
+    return customers.select("customerkey", name.alias("name"), places.alias("place")).where("name IS NOT NULL AND place IS NOT NULL")
+
+
+def name_parts(names: DataFrame) -> DataFrame:
+    """Twelve parts of each name, such that of two names at most two edits apart one has an ``own`` part that the other has too.
+
+    The shorter name is cut into three parts of its own.  Two edits leave one of them whole: the first, the last, or the
+    middle one moved by at most one character.  The other name gives what it has in these places, for each length that the
+    shorter one can have.
+    """
+    size, parts = F.length("name"), []
+    for longer in range(3):
+        short = size - longer
+        first, last = F.floor(short / 3).cast("int"), F.floor(short * 2 / 3).cast("int")
+        cuts = [(1, F.lit(0), first, longer == 0), (3, last + longer, short - last, longer == 0)]
+        cuts += [(2, first + moved, last - first, longer == moved == 0) for moved in range(longer - 1, 2)]
+        parts += [F.struct(short.alias("short"), F.lit(part).alias("part"), F.substring("name", start + 1, length).alias("text"), F.lit(own).alias("own"))
+                  for part, start, length, own in cuts]
+    return names.select("*", F.inline(F.array(*parts)))
+
+
+def compared_names(names: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between the keys of all names at most two edits apart in a place; no place may be crowded.
+
+    Names are moved once, by place.  They are cut and compared where they then are.
+    """
+    together = names.groupBy("place").agg(F.collect_set(F.struct("name", "customerkey")).alias("near")).where(F.size("near") > 1)
+    record = F.struct("name", "customerkey")
+    alike = name_parts(together.select("place", F.inline("near"))).groupBy("place", "short", "part", "text").agg(
+        F.collect_list(F.when(F.col("own"), record)).alias("own"), F.collect_list(record).alias("every")).where("size(own) > 0 AND size(every) > 1")
+    pairs = alike.select("every", F.explode("own").alias("x")).select("x", F.explode("every").alias("y"))
+    return pairs.where("x.customerkey <> y.customerkey AND levenshtein(x.name, y.name, 2) >= 0").select(
+        F.col("x.customerkey").alias("a"), F.col("y.customerkey").alias("b"))
 
 
 def similar_names(names: DataFrame) -> DataFrame:
@@ -60,17 +94,21 @@ def similar_names(names: DataFrame) -> DataFrame:
     return found.select(F.col("key").alias("a"), centre.alias("b")).where("a <> b").distinct()
 
 
-def customer_identity_groups(customers: DataFrame) -> DataFrame:
+def customer_identity_groups(customers: DataFrame, crowd: int = CROWD) -> DataFrame:
     """For each customer key, the smallest key of the same person and how many keys that person has.
 
     Records belong together if their names are at most two edits apart and they agree on the birthday or the address, in
     lower case and without outer white space; so do records that others connect.  A missing value agrees with nothing.
+    Where more than ``crowd`` records share a birthday or an address, links are found without comparing names.
     """
     shared_folder(customers.sparkSession)  # a local session gets its checkpoint folder here
     names = _names(customers)
-    firsts = names.groupBy("place", "name").agg(F.min("customerkey").alias("key")).checkpoint()
-    equal = names.join(firsts, ["place", "name"]).select(F.col("customerkey").alias("a"), F.col("key").alias("b")).where("a <> b")
-    people = components(equal.unionByName(similar_names(firsts)))
+    crowded = F.broadcast(names.groupBy("place").count().where(F.col("count") > crowd).select("place").checkpoint())  # few, as each stands for many records
+    busy = names.join(crowded, "place", "left_semi")
+    firsts = busy.groupBy("place", "name").agg(F.min("customerkey").alias("key")).checkpoint()
+    equal = busy.join(firsts, ["place", "name"]).select(F.col("customerkey").alias("a"), F.col("key").alias("b")).where("a <> b")
+    compared = compared_names(names.join(crowded, "place", "left_anti"))
+    people = components(compared.unionByName(equal).unionByName(similar_names(firsts)))
     keys = customers.select("customerkey").distinct().join(people.withColumnRenamed("node", "customerkey"), "customerkey", "left")
     keys = keys.select("customerkey", F.coalesce("component", "customerkey").alias("person_key"))
     return keys.join(keys.groupBy("person_key").agg(F.count("*").alias("key_count")), "person_key").select("customerkey", "person_key", "key_count")

@@ -6,7 +6,8 @@ import datetime as dt
 import random
 
 import builders
-from ledgerlens.plans.customers.identity import customer_identity_groups
+import pytest
+from ledgerlens.plans.customers.identity import compared_names, customer_identity_groups, name_parts
 
 
 def edits(a: str, b: str) -> int:
@@ -68,3 +69,24 @@ def test_crowded_birthday(spark):
     records = [{"customerkey": k, "surname": n, "streetaddress": str(k)} for k, n in (names | copies).items()]
     found = {r.customerkey: r.person_key for r in customer_identity_groups(builders.customers(spark, records)).collect()}
     assert found == {k: k for k in names} | {k: k - 10_000 for k in copies}
+
+
+@pytest.mark.parametrize("crowd", [0, 20])
+def test_crowded_places_give_the_same_people(spark, crowd):
+    """Links found by comparing names and those found without it make up the same people."""
+    rng = random.Random(5)
+    records = [{"customerkey": key, "givenname": "Jo", "surname": misspelt(rng, rng.choice(["Smith", "Smithson", "Li"])),
+                "birthday": dt.date(1970, 1, rng.choice([1, 1, 1, 2, 3, 4, 5, 6])), "streetaddress": f"{key % 70} Road", "city": "Town"}
+               for key in range(150)]
+    assert {tuple(r) for r in customer_identity_groups(builders.customers(spark, records), crowd).collect()} == brute_force(records)
+
+
+def test_few_parts_link_all_similar_names(spark):
+    """Names of every length, up to two edits apart, meet in one of twelve parts each."""
+    rng = random.Random(6)
+    names = {"".join(rng.choices("ab é", k=rng.randint(1, 7))) for _ in range(250)}
+    rows = [("here", name, key) for key, name in enumerate(sorted(names))]
+    table = spark.createDataFrame(rows, "place string, name string, customerkey long")
+    assert name_parts(table).count() == 12 * len(rows)
+    found = {tuple(sorted(r)) for r in compared_names(table).collect()}
+    assert found == {(a, b) for _, x, a in rows for _, y, b in rows if a < b and edits(x, y) <= 2}
