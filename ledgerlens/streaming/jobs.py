@@ -71,9 +71,12 @@ def _trigger(writer, trigger: dict | None):
 
 
 def _new_version_in(path: str):
-    """Write each batch's result as one file in a folder of its own, so that the one before stays readable."""
+    """Write each batch's result as one file in a folder of its own, so that the one before stays readable.
+
+    Only finished rows are brought together: the running sums stay with the tasks that hold their state.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+        batch.repartition(1).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
     return write
 
 

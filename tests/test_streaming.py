@@ -98,3 +98,11 @@ def test_streamed_customer_counts_ignore_repeated_records(spark, small_folder, t
     expected = customers_by_country(t.customers)
     assert_same_rows(rows_of(J.read_running_report(spark, table).select(*expected.columns)), rows_of(expected),
                      "streamed customer counts")
+
+
+def test_running_sums_stay_with_their_tasks(spark, tmp_path):
+    """Writing a result as one file doesn't make one task hold the state of all others."""
+    tasks = spark.range(0, 8, 1, 8).select(F.spark_partition_id().alias("task"))
+    J._new_version_in(str(tmp_path))(tasks, 0)
+    assert sorted(r.task for r in J.read_running_report(spark, str(tmp_path)).collect()) == list(range(8))
+    assert len(list((tmp_path / "version=0").glob("*.parquet"))) == 1
