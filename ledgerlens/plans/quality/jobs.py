@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import money
 from ledgerlens.operators.dimensions import broadcast_if_small
-from ledgerlens.session import new_output_folder, shared_folder
+from ledgerlens.session import in_portions, new_output_folder, shared_folder
 from ledgerlens.sources.schemas import ORDER_LINES
 from ledgerlens.sources.tables import StarSchema, read_table
 
 LINE_COLUMNS = [f.name for f in ORDER_LINES.fields]
+LINE_KEY = ["orderkey", "linenumber"]
 
 # Quarantine reasons, in the order they are checked; the first that applies wins.
 MISSING_AMOUNT = "missing_amount"
@@ -120,19 +121,16 @@ def write_quarantine(lines: DataFrame, products: DataFrame, customers: DataFrame
 def distinct_order_lines(lines: DataFrame) -> DataFrame:
     """Exact repeats removed; corrections (same key, other values) all kept.
 
-    Spark deduplicates with a partial aggregation per task before the
-    shuffle, so a batch loaded twice collapses before it moves.
+    Few lines repeat, so they are brought together by line key first: to look for
+    repeats where the lines are read would take a table of all of them in memory.
     """
-    return lines.select(*LINE_COLUMNS).distinct()
+    return in_portions(lines.select(*LINE_COLUMNS), *LINE_KEY).distinct()
 
 
 def write_distinct_order_lines(lines: DataFrame, path: str) -> None:
     distinct_order_lines(lines).write.mode("overwrite").parquet(path)
 
 
-LINE_KEY = ["orderkey", "linenumber"]
-
-
 def with_load_position(scanned: DataFrame, batch: Column | None = None) -> DataFrame:
     """Add where each row was loaded: its batch, its file and its index within that file.
 
@@ -155,13 +153,13 @@ def latest_line_versions(positioned: DataFrame) -> DataFrame:
     A corrected line arrives again with a new quantity, and only its place
     in the files tells it is newer.  The latest version is the maximum of a
     struct that leads with the load position, which is unique per row, so
-    no two rows tie.  That maximum is an ordinary aggregate: each task keeps
-    one row per key before the shuffle, so a key loaded many times moves as
-    one row per task, and no group is ever sorted or collected whole.
+    no two rows tie.  Few lines come again, so they are brought together by key
+    first, in portions that each task can sort in little memory; no group is ever
+    collected whole.
     """
     rest = [c for c in LINE_COLUMNS if c not in LINE_KEY]
     latest = F.max(F.struct("load_batch", "load_file", "load_row", *rest)).alias("latest")
-    return positioned.groupBy(*LINE_KEY).agg(latest).select(
+    return in_portions(positioned, *LINE_KEY).groupBy(*LINE_KEY).agg(latest).select(
         *LINE_KEY, *[F.col(f"latest.{c}").alias(c) for c in rest])
 
 
