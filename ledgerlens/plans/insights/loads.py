@@ -14,10 +14,10 @@ from ledgerlens.operators.dimensions import broadcast_if_small, with_products
 from ledgerlens.operators.financials import EXTENDED, line_financials
 from ledgerlens.operators.rollup import rollup_through_customers
 from ledgerlens.plans.customers import reports as customer_reports
-from ledgerlens.plans.quality.jobs import LINE_COLUMNS, quarantine_reason, with_reference_flags
+from ledgerlens.plans.quality.jobs import LINE_COLUMNS, LINE_KEY, quarantine_reason, with_reference_flags
 from ledgerlens.plans.stores import reports as store_reports
 from ledgerlens.plans.studies import export_reports
-from ledgerlens.session import new_output_folder
+from ledgerlens.session import in_portions, new_output_folder
 from ledgerlens.sources.schemas import CUSTOMERS
 from ledgerlens.sources.tables import StarSchema
 
@@ -52,7 +52,7 @@ def load_sales(t: StarSchema, output: str) -> DataFrame:
     ``loaded`` holds the priced lines and ``rejected`` those set aside, with the reason; ``copies`` says how often a line was
     read.  A rerun replaces both tables.
     """
-    lines = t.order_lines.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    lines = in_portions(t.order_lines, *LINE_KEY).groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
     stores = t.stores.select("storekey", F.lit(True).alias("has_store"))
     flagged = with_reference_flags(lines, t.products, t.customers, t.calendar_days).join(broadcast_if_small(stores), "storekey", "left")
     reason = F.coalesce(quarantine_reason(), F.when(F.col("has_store").isNull(), "unknown_store"))
