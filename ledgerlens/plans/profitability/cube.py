@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import money
 from ledgerlens.operators.dimensions import with_calendar, with_products
 from ledgerlens.operators.financials import line_financials
+from ledgerlens.session import in_portions
 from ledgerlens.sources.tables import StarSchema
 
 DIMENSIONS = ["category", "country", "year"]
@@ -18,20 +19,22 @@ DIMENSIONS = ["category", "country", "year"]
 def profit_cube(order_lines: DataFrame, products: DataFrame, customers: DataFrame, calendar_days: DataFrame) -> DataFrame:
     """Lines, customers, revenue and profit for each choice of dimensions to keep; ``level`` names them, and the others are null.
 
-    Lines are summed per customer first.  Every grouping set keeps the customer, so that customers are counted by a second
-    grouping and no distinct count is needed.  A customer stored twice counts its lines twice, but itself once.
+    Lines are brought together by customer once.  Sums per customer at every level are made where the lines then lie, so that
+    customers are counted by a second grouping, which moves one row per group and task.  A customer stored twice counts its
+    lines twice, but itself once.
     """
-    lines = line_financials(order_lines.select("productkey", "customerkey", "orderdate", "quantity", "netprice", "unitcost"))
-    known = with_calendar(with_products(lines, products, ["categoryname"]), calendar_days, ["year"])
+    lines = order_lines.select("productkey", "customerkey", "orderdate", "quantity", "netprice", "unitcost")
+    known = with_calendar(with_products(line_financials(in_portions(lines, "customerkey")), products, ["categoryname"]), calendar_days, ["year"])
     sums = known.groupBy("customerkey", F.col("categoryname").alias("category"), "year").agg(
         F.count("*").alias("line_count"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"))
-    records = customers.groupBy("customerkey", F.col("countryfull").alias("country")).agg(F.count("*").alias("records"))
+    records = customers.select("customerkey", F.col("countryfull").alias("country")).groupBy("customerkey", "country").agg(
+        F.count("*").alias("records"))
     measures = ["line_count", "revenue", "profit"]
-    counted = sums.join(records, "customerkey").withColumns({m: F.col(m) * F.col("records") for m in measures})
-    sets = [["customerkey", *kept] for many in range(len(DIMENSIONS) + 1) for kept in combinations(DIMENSIONS, many)]
-    kept = F.concat_ws("+", *(F.when(F.grouping(d) == 0, F.lit(d)) for d in DIMENSIONS))
-    per_customer = counted.groupingSets([[F.col(c) for c in s] for s in sets], "customerkey", *DIMENSIONS).agg(
-        F.when(kept == "", "all").otherwise(kept).alias("level"), *(F.sum(m).alias(m) for m in measures))
+    counted = sums.join(records, "customerkey").select("customerkey", *DIMENSIONS, *((F.col(m) * F.col("records")).alias(m) for m in measures))
+    levels = F.array(*(F.struct(F.lit("+".join(kept) or "all").alias("level"), *((F.col(d) if d in kept else F.lit(None)).alias(f"of_{d}") for d in DIMENSIONS))
+                       for many in range(len(DIMENSIONS) + 1) for kept in combinations(DIMENSIONS, many)))
+    per_customer = counted.select("customerkey", *measures, F.inline(levels)).groupBy(
+        "customerkey", "level", *(F.col(f"of_{d}").alias(d) for d in DIMENSIONS)).agg(*(F.sum(m).alias(m) for m in measures))
     return per_customer.groupBy("level", *DIMENSIONS).agg(
         F.sum("line_count").alias("line_count"), F.count("*").alias("customer_count"),
         money.total(F.col("revenue")).alias("revenue"), money.total(F.col("profit")).alias("profit"))
