@@ -32,17 +32,18 @@ def enriched_order_lines(order_lines: DataFrame, products: DataFrame, customers:
 
     One row per line and matching customer row; a line of an unknown
     customer appears once with null customer columns, and unknown products
-    or days give null attributes.  Products and calendar are broadcast; the
-    customer join is a sort-merge join whose skewed partitions adaptive
-    execution splits.
+    or days give null attributes.  The customer join is a sort-merge join whose
+    skewed partitions adaptive execution splits.  It comes first, so that only the
+    lines' own short columns are shuffled; amounts and the attributes of the broadcast
+    products and calendar are added afterwards.
     """
-    priced = line_financials(order_lines.select(
-        "orderkey", "linenumber", "orderdate", "customerkey", "productkey", "quantity", "netprice", "unitcost"))
-    lines = with_products(priced, products, ["categoryname", "subcategoryname", "productname"], how="left")
-    lines = with_calendar(lines, calendar_days, ["year", "monthshort"], how="left")
+    lines = order_lines.select(
+        "orderkey", "linenumber", "orderdate", "customerkey", "productkey", "quantity", "netprice", "unitcost")
     people = customers.select(
         "customerkey", "countryfull", "statefull", cohort_bucket(cohort_year("startdt")).alias("cohort_bucket"))
-    wide = lines.join(people, "customerkey", "left")
+    priced = line_financials(lines.join(people, "customerkey", "left"))
+    wide = with_products(priced, products, ["categoryname", "subcategoryname", "productname"], how="left")
+    wide = with_calendar(wide, calendar_days, ["year", "monthshort"], how="left")
     return wide.select(
         "orderkey", "linenumber", "orderdate", "quantity", "revenue", "cost", "profit",
         "categoryname", "subcategoryname", "productname", "countryfull", "statefull", "cohort_bucket",

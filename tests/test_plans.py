@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from ledgerlens.plans import approximate, lookups
+from ledgerlens.plans import approximate, lookups, tables
 from ledgerlens.plans.customers import reports as C
 from ledgerlens.plans.profitability import reports as P
+from ledgerlens.plans.profitability.cube import run_profit_cube
+from ledgerlens.plans.quality import jobs as Q
 from ledgerlens.plans.stores import reports as S
 from ledgerlens.operators.dimensions import broadcast_if_small
 from ledgerlens.sources.tables import StarSchema
@@ -65,3 +69,28 @@ def test_customer_reports_aggregate_before_the_customer_join(spark, small_folder
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.index("Join Inner")
     assert "Aggregate [customerkey" in optimized[join_at:]
+
+
+def test_wide_table_shuffles_only_columns_of_the_lines(spark, small_folder):
+    t = StarSchema(spark, small_folder)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(tables.enriched_order_lines(t.order_lines, t.products, t.customers, t.calendar_days))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\nInput.*", plan)
+    assert len(moved) == 2 and not [row for row in moved if "productname" in row or "revenue" in row]
+
+
+def test_cube_moves_lines_once_and_not_per_level(spark, small_folder):
+    assert "Expand" not in plan_text(run_profit_cube(spark, small_folder))
+
+
+@pytest.mark.parametrize("lines", [
+    lambda t: Q.distinct_order_lines(t.order_lines),
+    lambda t: Q.latest_line_versions(Q.with_load_position(t.order_lines))], ids=["distinct", "latest"])
+def test_lines_are_dealt_out_before_they_are_grouped(spark, small_folder, lines):
+    """Grouping every line where it is read would take memory for all lines of a file."""
+    tree = plan_text(lines(StarSchema(spark, small_folder))).split("\n\n")[0]
+    assert "Aggregate" in tree and "Aggregate" not in tree[tree.index("Exchange"):]
