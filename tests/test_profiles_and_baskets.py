@@ -9,6 +9,7 @@ from itertools import combinations
 import builders
 import pytest
 from helpers import STAR_TABLES
+from ledgerlens.plans.insights import baskets as baskets_module
 from ledgerlens.plans.insights.baskets import frequent_baskets
 from ledgerlens.plans.quality.profile import run_source_tables_profile, source_tables_profile
 from ledgerlens.sources.tables import StarSchema
@@ -57,3 +58,20 @@ def test_frequent_baskets_equal_all_subsets(spark, least):
 def test_no_baskets(spark):
     lines = builders.lines(spark, [{"productkey": 5}])
     assert frequent_baskets(lines, builders.products(spark, [{"productkey": 1}])).count() == 0
+
+
+def test_orders_are_searched_in_small_portions(spark, monkeypatch):
+    """Each product has a prefix tree of its own, and no task makes trees of many orders."""
+    seen = []
+
+    class Watched(baskets_module.FPGrowth):
+        def fit(self, dataset, params=None):
+            seen.append((self.getNumPartitions(), dataset.count(), dataset.rdd.getNumPartitions()))
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(baskets_module, "FPGrowth", Watched)
+    monkeypatch.setattr(baskets_module, "ORDERS_PER_TASK", 10, raising=False)
+    rows = [{"orderkey": k, "productkey": p} for k in range(40) for p in range(1 + k % 4)]
+    found = frequent_baskets(builders.lines(spark, rows), builders.products(spark, [{"productkey": p} for p in range(4)])).collect()
+    assert {(r.products, r.order_count) for r in found} == {("0,1,2", 20), ("0,1,2,3", 10), ("0,1,3", 10), ("0,2,3", 10), ("1,2,3", 10)}
+    assert seen == [(4, 20, 3)]
