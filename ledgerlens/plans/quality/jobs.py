@@ -153,13 +153,12 @@ def latest_line_versions(positioned: DataFrame) -> DataFrame:
     A corrected line arrives again with a new quantity, and only its place
     in the files tells it is newer.  The latest version is the maximum of a
     struct that leads with the load position, which is unique per row, so
-    no two rows tie.  Few lines come again, so they are brought together by key
-    first, in portions that each task can sort in little memory; no group is ever
-    collected whole.
+    no two rows tie, and no group is ever collected whole.  Where few lines come
+    again, ``positioned`` should be dealt out by key first, to sort in little memory.
     """
     rest = [c for c in LINE_COLUMNS if c not in LINE_KEY]
     latest = F.max(F.struct("load_batch", "load_file", "load_row", *rest)).alias("latest")
-    return in_portions(positioned, *LINE_KEY).groupBy(*LINE_KEY).agg(latest).select(
+    return positioned.groupBy(*LINE_KEY).agg(latest).select(
         *LINE_KEY, *[F.col(f"latest.{c}").alias(c) for c in rest])
 
 
@@ -261,4 +260,4 @@ def run_order_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_latest_line_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_line_versions(with_load_position(read_table(spark, folder, "order_lines")))
+    return latest_line_versions(in_portions(with_load_position(read_table(spark, folder, "order_lines")), *LINE_KEY))

@@ -89,7 +89,7 @@ def test_cube_moves_lines_once_and_not_per_level(spark, small_folder):
 
 @pytest.mark.parametrize("lines", [
     lambda t: Q.distinct_order_lines(t.order_lines),
-    lambda t: Q.latest_line_versions(Q.with_load_position(t.order_lines))], ids=["distinct", "latest"])
+    lambda t: Q.run_latest_line_versions(t.spark, t.folder)], ids=["distinct", "latest"])
 def test_lines_are_dealt_out_before_they_are_grouped(spark, small_folder, lines):
     """Grouping every line where it is read would take memory for all lines of a file."""
     tree = plan_text(lines(StarSchema(spark, small_folder))).split("\n\n")[0]
