@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import builders
+import pyarrow as pa
 import pytest
 from ledgerlens.operators.communities import communities
+from ledgerlens.plans.insights import offers as offers_job
 from ledgerlens.plans.insights.offers import copurchase_communities, product_recommendations
 
 DAY = dt.date(2020, 1, 1)
@@ -108,5 +110,33 @@ def test_offers_stay_within_the_taste_of_a_group(spark):
     assert len(inside) == 1500 and sum(inside) >= 0.8 * len(inside)
 
 
+def test_large_baskets_are_worked_on_in_steps(monkeypatch):
+    """However little is worked on at once, pairs and offers are those of plain Python."""
+    monkeypatch.setattr(offers_job, "PAIRS_AT_ONCE", 7)
+    monkeypatch.setattr(offers_job, "AT_ONCE", 7)
+    rng = random.Random(5)
+    baskets = [sorted(rng.sample(range(-5, 25), rng.choice([1, 2, 3, 12]))) for _ in range(40)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(baskets[k:k + 9], pa.list_(pa.int64()))], ["items"]) for k in range(0, 40, 9)]
+    found = Counter()
+    for part in offers_job._pair_counts(iter(batches)):
+        for row in part.to_pylist():
+            found[row["a"], row["b"]] += row["both"]
+    assert found == Counter(pair for items in baskets for pair in combinations(items, 2))
+
+    near = {p: sorted(((rng.randrange(1, 9) / 8, o) for o in rng.sample(range(-5, 25), 14) if o != p), reverse=True) for p in range(-5, 20)}
+    rng.shuffle(keys := [*near])
+    lists = pa.table({"productkey": keys, "near": [[{"share": s, "offer": o} for s, o in some] for some in map(near.get, keys)]})
+    result = offers_job._best_offers(2, 3)(pa.table({"customerkey": range(100, 140), "items": baskets}), lists).to_pylist()
+    expected = []
+    for k, items in enumerate(baskets):
+        scores = Counter()
+        for p in items:
+            for share, offer in near.get(p, [])[:len(items) + 2]:
+                scores[offer] += share
+        best = sorted((-score, offer) for offer, score in scores.items() if offer not in items)[:3]
+        expected += [(100 + k, rank, offer) for rank, (_, offer) in enumerate(best, 1)]
+    assert sorted(tuple(row.values()) for row in result) == expected
+
+
 def test_nothing_bought_gives_no_offers(spark):
     assert offered(spark, [], [1], None) == {}
