@@ -1,77 +1,85 @@
 """A range coder for token ids that mixes order-0, order-1 and order-2 predictions.
 
 Ids come in blocks.  Each block starts from an empty model, so blocks can be decoded alone
-and in any order.  Python would be slow one id at a time, so numpy takes a step in all
-blocks at once: each block is one lane of every array.
+and in any order.  Python would be slow one id at a time, so a block is cut into rows and
+numpy takes a step in all rows at once.  The rows share the block's model, which learns
+from the ids coded so far after 1, 4, 16, 64 and so on steps.
 
-The model gives each id a share of the coding range that adapts as it reads on:
+The model gives each id a share of the coding range:
 
-* order 0: how often ids of this bit length occurred; frequent ids are short in
-  vocabularies that are built by merging;
-* order 1 and order 2: the id that last followed the last one or two ids.  It gets an extra share as
-  large as such predictions proved right before, for each degree of confidence.
+* order 0: as often as the id occurred.  Ids that are new, or too rare for a share of their own,
+  have one share together and are written out beside the code;
+* order 1 and order 2: an id that followed the last one or two ids before.  It gets an extra share, as
+  large as such a prediction proved right in the same place.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-BLOCK = 2048
-CLASSES = 19  # bit lengths from 0 to 18
-ID_END = 1 << (CLASSES - 1)  # ids are smaller; then even an id that is new gets a share
-SCALE = 30  # bits of the range that shares are counted in
-SLOTS = 1024  # remembered contexts of each order
+BLOCK = 256  # ids of a row
+ID_END = 1 << 18  # ids are smaller
+SHARES = 1 << 17  # what order 0 has to give
+SLOTS = 1 << 16  # remembered contexts of each order
+STEPS = 4  # steps whose shares are looked up together
 U = np.uint64
-_CLASS = np.arange(CLASSES, dtype=np.int64)
-_FIRST = np.array([0] + [1 << k for k in range(CLASSES - 1)], np.int64)  # least id of each bit length
-_BITS = np.maximum(_CLASS - 1, 0)
-_LENGTH = np.frexp(np.arange(ID_END))[1].astype(np.uint8)  # bit length of each id
-_ABOVE = (np.arange(CLASSES + 1) > _CLASS[:, None]).astype(np.int64)
 
 
 class _Model:
-    """What each lane has learned from the ids it has read."""
-
-    def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.slots = self.lane * SLOTS
-        self.steps = 0
-        # Ids of bit length below k, counted; each length starts at one.
-        self.below = np.tile(np.arange(CLASSES + 1, dtype=np.int64), (lanes, 1))
-        self.followers = [np.zeros(lanes * SLOTS, np.int64) for _ in range(2)]  # id * 4 + confidence
-        self.right = [np.full(lanes * 4, share, np.int64) for share in (1 << 24, 1 << 26)]  # shares by confidence
-        self.last = np.zeros(lanes, np.int64)
-        self.contexts = [self.slots, self.slots]
-
-    def predict(self) -> None:
-        found = [table[at] for table, at in zip(self.followers, self.contexts)]
-        self.trust = [4 * self.lane + (f & 3) for f in found]
-        self.ids = [f >> 2 for f in found]
-        self.extra = [table[at] for table, at in zip(self.right, self.trust)]
-        # What the predictions leave, for each id counted so far.
-        self.unit = ((1 << SCALE) - self.extra[0] - self.extra[1]) // (self.steps + CLASSES)
-
-    def share(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of the order-0 share of each lane's id."""
-        kind = _LENGTH[ids]
-        start = self.below[self.lane, kind]
-        each = (self.unit * (self.below[self.lane, kind + 1] - start)) >> _BITS[kind]
-        return self.unit * start + each * (ids - _FIRST[kind]), each
-
-    def update(self, ids: np.ndarray) -> None:
-        self.below += _ABOVE[_LENGTH[ids]]
-        for k in range(2):
-            hit = self.ids[k] == ids
-            value = self.extra[k]
-            self.right[k][self.trust[k]] = value + ((np.where(hit, (1 << 28) + (1 << 26), 1 << 16) - value) >> 4)
-            self.followers[k][self.contexts[k]] = np.where(hit, 4 * ids + np.minimum((self.trust[k] & 3) + 1, 3), 4 * ids)
-        self.contexts = [self.slots + (ids * 40503 >> 4) % SLOTS, self.slots + ((ids * 40503 + self.last * 30011) >> 3) % SLOTS]
-        self.last = ids
-        self.steps += 1
+    """What a block has taught so far; ids are under ``end``, which stands for the ids without a share of their own."""
+
+    def __init__(self, end: int):
+        self.counts = np.zeros(end, np.int64)
+        self.followers = np.zeros((2, SLOTS), np.int64)
+        self.extra = np.zeros((2, SLOTS), np.int32)
+        self._deal()
+
+    def _deal(self) -> None:
+        """Deal out the shares of order 0 by the counts."""
+        end, total, least = len(self.counts), int(self.counts.sum()), 1
+        while np.count_nonzero(self.counts >= least) > SHARES // 4:
+            least *= 2
+        known = np.flatnonzero(self.counts >= least)
+        rest = SHARES // 2 * (np.count_nonzero(self.counts == 1) + 1) // (total + 1) + 1
+        share = 1 + self.counts[known] * (SHARES - len(known) - rest) // max(total, 1)
+        share = np.append(share, SHARES - share.sum())
+        known = np.append(known, end)
+        first = np.cumsum(share) - share
+        self.rest = int(first[-1])
+        self.start, self.share = np.full(end + 1, first[-1], np.int32), np.full(end + 1, share[-1], np.int32)
+        self.start[known], self.share[known] = first, share
+        self.owner = np.repeat(known, share)
+        self.guess = self.start[self.followers]  # where the share of each predicted id starts
+        self.extra[self.guess == self.rest] = 0
+
+    def learn(self, ids: np.ndarray, contexts: tuple[np.ndarray, np.ndarray]) -> None:
+        self.counts += np.bincount(ids, minlength=len(self.counts))
+        for followers, extra, at in zip(self.followers, self.extra, contexts):
+            followers[at] = ids
+            right = np.bincount(at[followers[at] == ids], minlength=SLOTS)
+            seen = np.bincount(at, minlength=SLOTS)
+            odds = SHARES * (right - 1) // (seen - right + 1)
+            np.copyto(extra, np.minimum(odds, 16 * SHARES), where=seen > 0, casting="same_kind")
+        self._deal()
+
+
+def _contexts(last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return last & (SLOTS - 1), (last * 40503 + before * 30011 >> 3) & (SLOTS - 1)
+
+
+def _rounds(steps: int) -> list[tuple[int, int]]:
+    """The steps between which the model learns."""
+    ends = [4**k for k in range(steps.bit_length()) if 4**k < steps] + [steps]
+    return list(zip([0, *ends], ends))
+
+
+def _part(size: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """A ``total``-th of each range, rounded down by a little more than floating point numbers can be off."""
+    return (size / total * (1 - 2**-50)).astype(U)
 
 
 def _shrink(low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lanes whose range got small, and the range they go on with before it is scaled up.
+    """Rows whose range got small, and the range they go on with before it is scaled up.
 
     If the upper 32 bits of a small range are not settled, it is cut where they change, so no carry
     ever reaches bits that were put out.
@@ -83,76 +91,86 @@ def _shrink(low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return small, left
 
 
-def encode(blocks: np.ndarray) -> list[bytes]:
-    """Code each row of ids, at most ``BLOCK`` in a row and each under ``ID_END``."""
-    if blocks.size and int(blocks.max()) >= ID_END:
+def encode(block: np.ndarray) -> bytes:
+    """Code the rows of a block; each id is under ``ID_END``."""
+    rows, steps = block.shape
+    end = int(block.max()) + 1
+    if end > ID_END:
         raise ValueError(f"ids of {ID_END} and more cannot be coded")
-    lanes, steps = blocks.shape
-    model, low, size = _Model(lanes), np.zeros(lanes, U), np.full(lanes, (1 << 64) - 1, U)
-    out_lane, out_word = [], []
-    for ids in np.ascontiguousarray(blocks.T, np.int64):
-        model.predict()
-        start, share = model.share(ids)
-        for guess, extra in zip(model.ids, model.extra):
-            start += np.where(guess < ids, extra, 0)
-            share += np.where(guess == ids, extra, 0)
-        size >>= U(SCALE)
-        low += size * start.view(U)
-        size *= share.view(U)
-        small, left = _shrink(low, size)
-        out_lane.append(small)
-        out_word.append((low[small] >> U(32)).astype("<u4"))
-        low[small] <<= U(32)
-        size[small] = left << U(32)
-        model.update(ids)
-    # Any value in the range ends a block; its two upper words are put out.
+    model, low, size = _Model(end), np.zeros(rows, U), np.full(rows, (1 << 64) - 1, U)
+    ids = np.zeros((steps + 2, rows), np.int64)  # two zeros come before each row
+    ids[2:] = block.T
+    out_row, out_word, written = [], [], []
+    for first, last in _rounds(steps):
+        for at in range(first, last, STEPS):
+            to = min(at + STEPS, last)
+            some = ids[at + 2:to + 2]
+            start, share = model.start[some], model.share[some]
+            written.append(some[start == model.rest])
+            begin, total = start.copy(), np.full(some.shape, SHARES, np.int32)
+            for order, context in enumerate(_contexts(ids[at + 1:to + 1], ids[at:to])):
+                guess, extra = model.guess[order][context], model.extra[order][context]
+                begin += extra * (guess < start)
+                share += extra * (guess == start)
+                total += extra
+            for begin_, share_, total_ in zip(begin.astype(U), share.astype(U), total.astype(float)):
+                size = _part(size, total_)
+                low += size * begin_
+                size *= share_
+                small, left = _shrink(low, size)
+                out_row.append(small)
+                out_word.append((low[small] >> U(32)).astype("<u4"))
+                low[small] <<= U(32)
+                size[small] = left << U(32)
+        if last < steps:
+            model.learn(ids[first + 2:last + 2].ravel(), tuple(c.ravel() for c in _contexts(ids[first + 1:last + 1], ids[first:last])))
+    # Any value in the range ends a row; its two upper words are put out.
     for shift in (32, 0):
-        out_lane.append(np.arange(lanes))
+        out_row.append(np.arange(rows))
         out_word.append((low >> U(shift)).astype("<u4"))
-    lane, word = np.concatenate(out_lane), np.concatenate(out_word)
-    order = np.argsort(lane, kind="stable")
-    data, ends = word[order].tobytes(), 4 * np.cumsum(np.bincount(lane, minlength=lanes))
-    return [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-
-
-def decode(coded: list[bytes], steps: int) -> np.ndarray:
-    """The ids of each block, ``steps`` of them."""
-    lanes = len(coded)
-    words = np.frombuffer(b"".join(coded) + bytes(8), "<u4").astype(U)
-    at = np.cumsum([0] + [len(c) // 4 for c in coded[:-1]])
+    row, word = np.concatenate(out_row).astype(np.min_scalar_type(rows)), np.concatenate(out_word)
+    new = np.concatenate(written).astype("<u4")
+    head = np.array([rows, end, len(new)], "<u4")
+    return b"".join([head.tobytes(), np.bincount(row, minlength=rows).astype("<u4").tobytes(), new.tobytes(), word[np.argsort(row, kind="stable")].tobytes()])
+
+
+def decode(coded: bytes, steps: int) -> np.ndarray:
+    """The rows of a block, ``steps`` ids in each."""
+    rows, end, n_new = np.frombuffer(coded, "<u4", 3).tolist()
+    lengths = np.frombuffer(coded, "<u4", rows, 12).astype(np.int64)
+    new = np.frombuffer(coded, "<u4", n_new, 12 + 4 * rows).astype(np.int64)
+    words = np.append(np.frombuffer(coded, "<u4", offset=12 + 4 * rows + 4 * n_new), [0, 0]).astype(U)
+    at, new_at = np.cumsum(lengths) - lengths, 0
     code, at = (words[at] << U(32)) | words[at + 1], at + 2
-    model, low, size = _Model(lanes), np.zeros(lanes, U), np.full(lanes, (1 << 64) - 1, U)
-    out = np.empty((steps, lanes), np.int64)
-    for step in range(steps):
-        model.predict()
-        size >>= U(SCALE)
-        value = ((code - low) // size).view(np.int64)
-        swap = model.ids[0] > model.ids[1]
-        known = np.full(lanes, -1, np.int64)
-        for first in (True, False):  # the smaller prediction, then the larger one
-            take = swap != first
-            guess, extra = np.where(take, model.ids[0], model.ids[1]), np.where(take, model.extra[0], model.extra[1])
-            start, share = model.share(guess)
-            inside = (value >= start) & (value < start + share + extra)
-            known = np.where(inside & (known < 0), guess, known)
-            value = np.where(value >= start + share + extra, value - extra, value)
-        kind = (model.below[:, 1:] <= (value // model.unit)[:, None]).sum(axis=1)
-        kind = np.minimum(kind, CLASSES - 1)
-        start = model.below[model.lane, kind]
-        each = (model.unit * (model.below[model.lane, kind + 1] - start)) >> _BITS[kind]
-        ids = np.where(known >= 0, known, _FIRST[kind] + (value - model.unit * start) // np.maximum(each, 1))
-        ids = np.clip(ids, 0, ID_END - 1)  # damaged blocks give any number
-        out[step] = ids
-        start, share = model.share(ids)
-        for guess, extra in zip(model.ids, model.extra):
-            start += np.where(guess < ids, extra, 0)
-            share += np.where(guess == ids, extra, 0)
-        low += size * start.view(U)
-        size *= share.view(U)
-        small, left = _shrink(low, size)
-        code[small] = (code[small] << U(32)) | words[np.minimum(at[small], len(words) - 1)]
-        at[small] += 1
-        low[small] <<= U(32)
-        size[small] = left << U(32)
-        model.update(ids)
-    return np.ascontiguousarray(out.T)
+    model, low, size = _Model(end), np.zeros(rows, U), np.full(rows, (1 << 64) - 1, U)
+    ids = np.zeros((steps + 2, rows), np.int64)
+    for first, last in _rounds(steps):
+        for step in range(first, last):
+            one, two = _contexts(ids[step + 1], ids[step])
+            guess1, extra1 = model.guess[0][one], model.extra[0][one]
+            guess2, extra2 = model.guess[1][two], model.extra[1][two]
+            size = _part(size, (extra1 + extra2 + SHARES).astype(float))
+            value = ((code - low) // size).astype(np.int32)
+            # Take the extra shares out again, the last one put in first.
+            place = guess2 + extra1 * (guess1 < guess2)
+            value = np.maximum(np.minimum(value, place), value - extra2)
+            value = np.maximum(np.minimum(value, guess1), value - extra1)
+            found = model.owner.take(value, mode="clip")
+            start = model.start[found]
+            begin = start + extra1 * (guess1 < start) + extra2 * (guess2 < start)
+            share = model.share[found] + extra1 * (guess1 == start) + extra2 * (guess2 == start)
+            low += size * begin.astype(U)
+            size *= share.astype(U)
+            small, left = _shrink(low, size)
+            code[small] = (code[small] << U(32)) | words.take(at[small], mode="clip")
+            at[small] += 1
+            low[small] <<= U(32)
+            size[small] = left << U(32)
+            unknown = np.flatnonzero(found == end)
+            if len(unknown):
+                found[unknown] = new.take(range(new_at, new_at + len(unknown)), mode="clip")
+                new_at += len(unknown)
+            ids[step + 2] = found
+        if last < steps:
+            model.learn(ids[first + 2:last + 2].ravel(), tuple(c.ravel() for c in _contexts(ids[first + 1:last + 1], ids[first:last])))
+    return np.ascontiguousarray(ids[2:].T)

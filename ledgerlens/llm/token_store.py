@@ -2,7 +2,7 @@
 
 The ids lie in sections of whole documents in ascending order of doc_id.  A section is a row of a
 Parquet table: the documents and their lengths, and the ids in blocks that are coded on
-their own (see ``id_coder``), each with its checksum.  Parquet brings atomic writes and any
+their own (see ``id_coder``), with checksums of the code and of the ids in it.  Parquet brings atomic writes and any
 storage that Spark reaches.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +22,24 @@ from ledgerlens.llm.inputs import read, texts_of
 from ledgerlens.llm.tokens import encode_texts, vocabulary
 from ledgerlens.session import new_output_folder
 
-#: Ids of a section; a longer document makes a longer section.
-SECTION_IDS = 1 << 18
-#: Blocks that are coded together.
-TOGETHER = 2048
+#: Ids of a section; a longer document makes a longer section, of several blocks.
+SECTION_IDS = 1 << 21
 
 STORE_SCHEMA = (
-    "file int, start long, doc_ids array<long>, lengths array<long>, block_bytes array<int>, block_checks array<long>, blocks binary"
+    "file int, start long, doc_ids array<long>, lengths array<long>, block_bytes array<int>, block_checks array<long>, id_checks array<long>, blocks binary"
 )
-_TYPES = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
+_TYPES = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
 
 
-def _coded(ids: np.ndarray) -> Iterator[tuple[bytes, int]]:
-    """The blocks of some ids, a whole number of them, with their checksums."""
-    rows = ids.reshape(-1, BLOCK)
-    for at in range(0, len(rows), TOGETHER):
-        some = rows[at:at + TOGETHER]
-        yield from zip(encode(some), map(zlib.crc32, some))
+def _section(file: int, start: int, doc_ids: list[int], parts: list[bytes]) -> pa.RecordBatch:
+    """Code the ids of some documents."""
+    ids = b"".join(parts)
+    rows = np.frombuffer(ids.ljust(-(-len(ids) // (4 * BLOCK)) * 4 * BLOCK, b"\0"), "<u4").reshape(-1, BLOCK)
+    blocks = np.array_split(rows, max(1, rows.size // SECTION_IDS))
+    coded = [encode(block) for block in blocks]
+    checks = [[zlib.crc32(block) for block in some] for some in (coded, blocks)]
+    row = (file, start, doc_ids, [len(part) // 4 for part in parts], [len(c) for c in coded], *checks, b"".join(coded))
+    return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, _TYPES)], [c.split()[0] for c in STORE_SCHEMA.split(", ")])
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, output: str, end_id: int = 1) -> None:
@@ -49,38 +49,19 @@ def write_tokens(docs: DataFrame, tokenizer: str, output: str, end_id: int = 1)
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, start = TaskContext.get().partitionId(), 0
+        file, start, size = TaskContext.get().partitionId(), 0, 0
         end = end_id.to_bytes(4, "little")
-        sections: list[tuple[list[int], list[bytes]]] = [([], [])]
-        size = waiting = 0
-
-        def written() -> pa.RecordBatch:
-            nonlocal start
-            full = [section for section in sections if section[0]]
-            joined = [b"".join(parts) for _, parts in full]
-            many = [-(-len(ids) // (4 * BLOCK)) for ids in joined]
-            padded = b"".join(ids.ljust(4 * BLOCK * n, b"\0") for ids, n in zip(joined, many))
-            blocks, rows = _coded(np.frombuffer(padded, "<u4")), []
-            for (doc_ids, parts), ids, n in zip(full, joined, many):
-                coded, checks = zip(*islice(blocks, n))
-                lengths = [len(part) // 4 for part in parts]
-                rows.append((file, start, doc_ids, lengths, [len(block) for block in coded], checks, b"".join(coded)))
-                start += len(ids) // 4
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], [c.split()[0] for c in STORE_SCHEMA.split(", ")])
-
+        doc_ids, parts = [], []
         for batch in batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), encode_texts(tokenizer, batch.column(1).to_pylist())):
-                sections[-1][0].append(doc_id)
-                sections[-1][1].append(ids + end)
+                doc_ids.append(doc_id)
+                parts.append(ids + end)
                 size += len(ids) // 4 + 1
                 if size >= SECTION_IDS:
-                    waiting, size = waiting + size, 0
-                    if waiting >= TOGETHER * BLOCK:
-                        yield written()
-                        sections, waiting = [], 0
-                    sections.append(([], []))
-        if sections[0][0]:
-            yield written()
+                    yield _section(file, start, doc_ids, parts)
+                    start, size, doc_ids, parts = start + size, 0, [], []
+        if doc_ids:
+            yield _section(file, start, doc_ids, parts)
 
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(work, STORE_SCHEMA).write.parquet(output)
@@ -89,18 +70,13 @@ def write_tokens(docs: DataFrame, tokenizer: str, output: str, end_id: int = 1)
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a store: doc_id, start (ids of all documents before it) and ids (little-endian unsigned 32-bit).
 
-    A block that does not match its checksum raises an error.
+    A block that does not match its checksums raises an error.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, waiting = [], 0
             for row in range(batch.num_rows):
-                rows.append({name: batch.column(k)[row] for k, name in enumerate(batch.schema.names)})
-                waiting += len(rows[-1]["block_bytes"])
-                if waiting >= TOGETHER or row == batch.num_rows - 1:
-                    yield _documents(rows)
-                    rows, waiting = [], 0
+                yield _documents(batch.slice(row, 1).to_pylist()[0])
 
     stored = spark.read.schema(STORE_SCHEMA).parquet(folder)
     length = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
@@ -111,29 +87,21 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(F.broadcast(files), "file").select("doc_id", (F.col("file_start") + F.col("start")).alias("start"), "ids")
 
 
-def _documents(rows: list[dict]) -> pa.RecordBatch:
-    """Decode some sections together and cut them into documents."""
-    coded, checks = [], []
-    for row in rows:
-        data, at = row["blocks"].as_py(), 0
-        for size in row["block_bytes"].as_py():
-            coded.append(data[at:at + size])
-            at += size
-        checks += row["block_checks"].as_py()
-    out, block = [], 0
-    ids = np.concatenate([decode(coded[at:at + TOGETHER], BLOCK).astype("<u4") for at in range(0, len(coded), TOGETHER)])
-    for k, check in enumerate(checks):
-        if zlib.crc32(ids[k]) != check:
+def _documents(section: dict) -> pa.RecordBatch:
+    """Decode a section and cut it into documents."""
+    blocks, at = [], 0
+    for size, check, id_check in zip(section["block_bytes"], section["block_checks"], section["id_checks"]):
+        coded, at = section["blocks"][at:at + size], at + size
+        if zlib.crc32(coded) == check:
+            blocks.append(decode(coded, BLOCK).astype("<u4").tobytes())
+        if zlib.crc32(coded) != check or zlib.crc32(blocks[-1]) != id_check:
             raise ValueError("a block of the token store is damaged")
-    for row in rows:
-        data = ids[block:block + len(row["block_bytes"])].tobytes()
-        block += len(row["block_bytes"])
-        at = 0
-        for doc_id, length in zip(row["doc_ids"].as_py(), row["lengths"].as_py()):
-            out.append((row["file"].as_py(), doc_id, row["start"].as_py() + at, data[4 * at:4 * (at + length)]))
-            at += length
-    types = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["file", "doc_id", "start", "ids"])
+    ends = np.cumsum([0, *section["lengths"]])
+    files = pa.array(np.full(len(ends) - 1, section["file"]), pa.int32())
+    data = b"".join(blocks)
+    ids = [data[4 * a:4 * b] for a, b in zip(ends, ends[1:])]
+    columns = [files, pa.array(section["doc_ids"], pa.int64()), pa.array(ends[:-1] + section["start"]), pa.array(ids, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["file", "doc_id", "start", "ids"])
 
 
 def run_stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

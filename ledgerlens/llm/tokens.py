@@ -2,7 +2,8 @@
 
 The tokenizers handled here never join text across the start of a run of white space.
 A text therefore splits into pieces (white space and the word after it) whose ids,
-joined, are exactly the ids of the text.  Each Python worker keeps the ids of the
+joined, are exactly the ids of the text.  Arrow finds the different pieces of many texts at once,
+so each is looked up once for all of them.  Each Python worker keeps the ids of the
 pieces it has met, so the slow merge step runs once per piece and worker.
 """
 
@@ -13,6 +14,9 @@ import re
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+
 SPACE = "\\t-\\r \\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WORD_END = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
@@ -27,6 +31,16 @@ REMEMBERED = 700_000
 DISPUTED = "\x85"
 #: Characters of a text that are split at once.
 SECTION = 1 << 20
+#: Characters of the texts whose pieces are looked up together.
+TOGETHER = 1 << 23
+# What UTF-8 bytes can be part of.
+OTHER, LETTER, MARK, BLANK, BLANK_END = range(5)
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[[c for c in range(128) if chr(c).isalpha()]] = LETTER
+KINDS[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'"]] = MARK
+KINDS[[9, 10, 11, 12, 13, 32]] = BLANK
+#: Last bytes of white space outside ASCII; after the byte 0xC3 they end a letter instead.
+KINDS[list({chr(c).encode()[-1] for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)})] = BLANK_END
 
 _loaded: dict[str, TextEncoder] = {}
 
@@ -96,12 +110,47 @@ def sections(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def _encode_together(encode: TextEncoder, texts: list[str]) -> Iterator[bytes]:
+    """The ids of each text, from the ids of their different pieces.
+
+    Texts are cut where white space starts and where a mark follows a letter.  They are left whole where bytes don't tell,
+    so a piece can hold several words.
+    """
+    _, borders, content = pa.array(texts, pa.large_string()).buffers()
+    borders = np.frombuffer(borders, np.int64, len(texts) + 1)
+    if not borders[-1]:
+        yield from [b""] * len(texts)
+        return
+    data = np.frombuffer(content, np.uint8, borders[-1])
+    kinds = KINDS[data]
+    kinds[1:][data[:-1] == 0xC3] = LETTER
+    before, here = kinds[:-1], kinds[1:]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = (here == BLANK) & (before < BLANK) | (here == MARK) & (before == LETTER)
+    cut[borders] = True
+    cuts = np.flatnonzero(cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content).dictionary_encode()
+    ids = pa.array([encode[piece] for piece in pieces.dictionary.to_numpy(zero_copy_only=False)], pa.large_binary()).take(pieces.indices)
+    _, ends, joined = ids.buffers()
+    places = np.frombuffer(ends, np.int64, len(cuts))[np.searchsorted(cuts, borders)].tolist()
+    joined = memoryview(joined)
+    for start, end in zip(places, places[1:]):
+        yield bytes(joined[start:end])
+
+
 def encode_texts(path: str, texts: list[str | None]) -> Iterator[bytes]:
     """The ids of each text (null: none)."""
-    encode = encoder(path).encode
+    coder, some, size = encoder(path), [], 0
     for text in texts:
         text = text or ""
         if len(text) > SECTION and DISPUTED not in text:
-            yield b"".join(map(encode, sections(text)))
-        else:
-            yield encode(text)
+            yield from _encode_together(coder, some)
+            some, size = [], 0
+            yield b"".join(map(coder.encode, sections(text)))
+            continue
+        some.append(text)
+        size += len(text)
+        if size >= TOGETHER:
+            yield from _encode_together(coder, some)
+            some, size = [], 0
+    yield from _encode_together(coder, some)

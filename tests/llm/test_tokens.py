@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -70,6 +71,25 @@ def test_coder_fills_a_block_with_the_largest_ids():
         encode(np.array([[ID_END]]))
 
 
+def test_coder_needs_little_memory_and_fewer_bytes_than_zlib():
+    rng = np.random.default_rng(1)
+    ids = np.minimum(rng.zipf(1.3, (8192, 256)), 40_000).astype("<u4")
+    tracemalloc.start()
+    coded = encode(ids)
+    assert (decode(coded, 256) == ids).all()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
+    assert len(b"".join(coded) if isinstance(coded, list) else coded) < len(zlib.compress(ids.astype("<u2")))
+
+
+def test_pieces_with_other_white_space_and_marks(tokenizers_folder):
+    texts = ["à la é, o\xa0 b", "a\u3000 b c\x85 d", "it's (so-called) x=1.5!\n\nNo?\n", "", "\u2009 \u2009x À\xa0"]
+    for name in FILES:
+        path = os.path.join(tokenizers_folder, name)
+        assert list(tokens.encode_texts(path, texts)) == [np.array(plain_ids(path, text), "<u4").tobytes() for text in texts]
+
+
 def test_store_round_trip(spark, docs, texts, no_docs, tmp_path, tokenizers_folder):
     path, start = os.path.join(tokenizers_folder, FILES[1]), 0
     write_tokens(docs, path, str(tmp_path / "store"))
